@@ -19,29 +19,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
 
 
-def max_key(df: DataFrame, key_col: str) -> int:
-    """Largest key issued so far (0 for an empty table); one scalar to the driver."""
-    v = df.agg(F.max(key_col)).first()[0]
-    return int(v) if v is not None else 0
+def max_key(df: DataFrame, key_col: str) -> Column:
+    """Largest key issued so far (0 for an empty table), as a scalar subquery
+    evaluated inside the plan that uses it: no separate job, nothing collected."""
+    return F.coalesce(df.select(F.max(key_col)).scalar(), F.lit(0)).cast("bigint")
 
 
 def assign_surrogate_keys(
     rows: DataFrame,
     key_col: str,
     order_by: Sequence[str],
-    floor: int,
+    floor: int | Column,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Give every row of ``rows`` a new key above ``floor`` in column ``key_col``.
 
     ``order_by`` must identify a row uniquely (the natural key of a load)."""
     order_by = list(order_by)
+    base = floor if isinstance(floor, Column) else F.lit(int(floor))
     b = rows.withColumn("_sk_b", F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets)))
     counts = b.groupBy("_sk_b").agg(F.count(F.lit(1)).alias("_sk_n"))
     offsets = counts.select(
@@ -54,7 +55,7 @@ def assign_surrogate_keys(
     w = Window.partitionBy("_sk_b").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = b.withColumn("_sk_r", F.row_number().over(w))
     out = numbered.join(F.broadcast(offsets), "_sk_b").withColumn(
-        key_col, (F.lit(int(floor)) + F.col("_sk_off") + F.col("_sk_r")).cast("bigint")
+        key_col, (base + F.col("_sk_off") + F.col("_sk_r")).cast("bigint")
     )
     return out.drop("_sk_b", "_sk_r", "_sk_off")
 

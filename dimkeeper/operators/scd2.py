@@ -317,7 +317,7 @@ def merge_by_key(
         dropped = sorted(set(t) - set(d))
         raise ValueError(f"schema change: delta adds/retypes {added}, drops {dropped}")
     keys = list(unique_key)
-    kept = dim.join(delta.select(*keys).distinct(), keys, "left_anti")
+    kept = dim.join(delta.select(*keys).distinct(), keys, "left_anti").select(*dim.columns)
     return kept.unionByName(delta.select(*dim.columns))
 
 

@@ -55,6 +55,22 @@ def first_extract(spark: SparkSession, data_dir: str, spec: DimSpec = CUSTOMER_S
     return t, extract_at(snaps, t, spec)
 
 
+def stage_extracts(snaps: DataFrame, spec: DimSpec = CUSTOMER_SCD2) -> DataFrame:
+    """Deduplicate every extract once and write them partitioned by
+    ``snapshot_ts``; a daily load then reads only its own partition."""
+    from dimkeeper.sources.storage import new_location
+
+    ded = dedup_all(snaps, spec)
+    loc = new_location(snaps.sparkSession, "staged-extracts")
+    ded.write.partitionBy(SNAP).parquet(loc)
+    return read_source(snaps.sparkSession, loc, ded.schema)
+
+
+def staged_at(staged: DataFrame, t: datetime) -> DataFrame:
+    """One staged extract (partition pruned), without its ``snapshot_ts``."""
+    return staged.where(F.col(SNAP) == F.lit(t).cast("timestamp_ntz")).drop(SNAP)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new location under the checkpoint folder and read it
     back: a reliable cut of the lineage between loads."""
