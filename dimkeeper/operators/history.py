@@ -30,9 +30,13 @@ def versions_from_events(
     time_col: str,
     delete_col: str | None = None,
     bucket: Column | bool = True,
+    drop_repeats: bool = True,
 ) -> DataFrame:
     """Versions from events with one row per (key, time).
 
+    With ``drop_repeats`` a value event equal to the state before it is not a
+    new version; without, every value event opens a version.
+
     ``events`` holds keys, ``time_col``, the tracked values and optionally a
     boolean ``delete_col``.  Output: keys, tracked values, digest, valid_from,
     valid_to (next remaining event, NULL for the last), is_current."""
@@ -43,7 +47,10 @@ def versions_from_events(
     ev = ev.withColumn("_is_del", is_del)
     ev = with_neighbours(ev, keys, [time_col], [h, "_is_del"], prev="_prev", bucket=bucket)
     prev_open_same = (~F.col("_prev._is_del")) & (F.col("_prev." + h) == F.col(h))
-    keep_value = ~F.col("_is_del") & (F.col("_prev").isNull() | F.col("_prev._is_del") | ~prev_open_same)
+    if drop_repeats:
+        keep_value = ~F.col("_is_del") & (F.col("_prev").isNull() | F.col("_prev._is_del") | ~prev_open_same)
+    else:
+        keep_value = ~F.col("_is_del")
     keep_delete = F.col("_is_del") & F.col("_prev").isNotNull() & ~F.col("_prev._is_del")
     kept = ev.where(keep_value | keep_delete).drop("_prev")
     kept = with_neighbours(kept, keys, [time_col], [time_col], next="_next", bucket=bucket)
@@ -94,7 +101,7 @@ def rebuild_keys(
     keys = list(spec.keys)
     t = touched.select(*keys).distinct()
     rebuilt = scd2_backfill(log.join(t, keys, "left_semi"), spec, time_col, seq_col)
-    kept = history.join(t, keys, "left_anti")
+    kept = history.join(t, keys, "left_anti").select(*history.columns)
     return kept.unionByName(rebuilt.select(*history.columns))
 
 
@@ -140,7 +147,7 @@ def scd2_late_arriving(
     fresh = assign_surrogate_keys(fresh, spec.surrogate_key, keys + [spec.valid_from], max_key(dim, spec.surrogate_key))
     fresh = fresh.withColumn(spec.created_col, F.lit(as_of).cast("timestamp_ntz"))
     out = rebuilt.where(F.col(spec.surrogate_key).isNotNull()).unionByName(fresh)
-    untouched = dim.join(touched, keys, "left_anti")
+    untouched = dim.join(touched, keys, "left_anti").select(*dim.columns)
     return untouched.unionByName(out.select(*dim.columns))
 
 
