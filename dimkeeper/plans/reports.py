@@ -191,7 +191,9 @@ def daily_plan_mix(dim: DataFrame) -> DataFrame:
     per_day = events.groupBy("plan_tier", "day").agg(F.sum("delta").alias("delta"))
     plans = per_day.select("plan_tier").distinct()
     grid = plans.select("plan_tier", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    full = grid.join(per_day, ["plan_tier", "day"], "left")
+    g, p = grid.alias("g"), per_day.alias("p")
+    full = g.join(p, F.col("g.plan_tier").eqNullSafe(F.col("p.plan_tier")) & (F.col("g.day") == F.col("p.day")), "left")
+    full = full.select(F.col("g.plan_tier").alias("plan_tier"), F.col("g.day").alias("day"), F.col("p.delta").alias("delta"))
     running = Window.partitionBy("plan_tier").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     counted = full.withColumn("customers", F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running))
     return counted.where(F.col("customers") > 0).select("day", "plan_tier", F.col("customers").cast("bigint"))
