@@ -47,3 +47,12 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_mid(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    path = f"{data_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
