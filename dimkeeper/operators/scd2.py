@@ -85,6 +85,8 @@ def version_merge(
     mode: str = "merge",
     flag_col: str = "is_deleted",
     deleted_status: tuple[str, str] = ("account_status", "deleted"),
+    keep_closed: bool = True,
+    key_floor: Column | None = None,
 ) -> DataFrame:
     """Next state of a Type 2 dimension on the run clock.
 
@@ -104,7 +106,10 @@ def version_merge(
     deleted marker, unless the latest current row already holds it.
 
     New versions get ``created_col = as_of`` and surrogate keys above every
-    stored key.  Deletes are only meaningful for full snapshots; pass
+    stored key (or above ``key_floor`` when the caller passes only part of the
+    dimension).  ``keep_closed=False`` returns only the rows derived from
+    current rows (updated and opened), for stores that append closed history
+    instead of rewriting it.  Deletes are only meaningful for full snapshots; pass
     ``deletes="ignore"`` for partial sources."""
     if deletes not in DELETE_MODES:
         raise ValueError(f"deletes must be one of {DELETE_MODES}")
@@ -193,11 +198,14 @@ def version_merge(
     for o in opens[1:]:
         opened = opened.unionByName(o)
     if spec.surrogate_key and spec.surrogate_key in dim.columns:
+        floor = key_floor if key_floor is not None else max_key(dim, spec.surrogate_key)
         opened = assign_surrogate_keys(
-            opened.drop(spec.surrogate_key), spec.surrogate_key, keys, max_key(dim, spec.surrogate_key)
+            opened.drop(spec.surrogate_key), spec.surrogate_key, keys, floor
         ).select(*dim.columns)
     if deletes == "flag":
         opened = opened.withColumn(flag_col, F.lit(False))
+    if not keep_closed:
+        return updated_cur.unionByName(opened)
     return rest.unionByName(updated_cur).unionByName(opened)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dimkeeper.operators import scd2 as t2
 from dimkeeper.operators.checks import check_idempotent
 from dimkeeper.operators.keyed import keyed_merge, log_old_values
+from dimkeeper.operators.keys import max_key
 from dimkeeper.operators.reads import valid_at
 from dimkeeper.plans.common import (
     SNAP, extract_times, extracts, materialize, stage_extracts, staged_at, table,
@@ -29,6 +30,7 @@ from dimkeeper.plans.loads import CUSTOMER_MODEL, CUSTOMER_SNAPSHOT, tag_pair, w
 from dimkeeper.sources import io
 from dimkeeper.sources.schemas import DIM_HISTORY, DIM_SCD2_MODEL, DIM_SNAPSHOT
 from dimkeeper.sources.storage import new_location
+from dimkeeper.sources.versions import INITIAL_RUN, VersionStore
 from dimkeeper.spec import CUSTOMER_SCD1, CUSTOMER_SCD2, CUSTOMER_SCD3, CUSTOMER_SCD4
 
 
@@ -80,6 +82,36 @@ def _scd4_output(state) -> DataFrame:
     return tag_pair(current, _history(current.sparkSession, loc).drop("run_id"))
 
 
+def _store_start(name: str, load_existing):
+    """Type 2 state in a ``VersionStore``: the stored dimension becomes the
+    initial run; returns (store, run id of the latest load)."""
+    def start(spark: SparkSession, data_dir: str):
+        existing = load_existing(spark, data_dir)
+        store = VersionStore(spark, new_location(spark, name), existing.schema)
+        store.write_run(INITIAL_RUN, existing)
+        return store, INITIAL_RUN
+    return start
+
+
+def _store_step(merge):
+    """One load against a ``VersionStore``: only current rows are joined with
+    the extract; the newly closed and the current rows are written as the
+    load's run, and closed history is never rewritten."""
+    def step(state, src, t):
+        store, last = state
+        current = store.current(last)
+        floor = max_key(store.table(last), "customer_key") if "customer_key" in store.schema.fieldNames() else None
+        run_id = t.isoformat()
+        store.write_run(run_id, merge(current, src, t, floor))
+        return store, run_id
+    return step
+
+
+def _store_output(state) -> DataFrame:
+    store, last = state
+    return store.table(last)
+
+
 JOBS: dict[str, DailyJob] = {
     "scd1_daily_load": DailyJob(
         "scd1_daily_load",
@@ -93,13 +125,17 @@ JOBS: dict[str, DailyJob] = {
     ),
     "scd2_daily_load": DailyJob(
         "scd2_daily_load",
-        lambda spark, d: table(spark, d, "dim_customer_scd2"),
-        _written(lambda s, src, t: t2.version_merge(s, src, CUSTOMER_SCD2, t), "scd2"),
+        _store_start("scd2", lambda spark, d: table(spark, d, "dim_customer_scd2")),
+        _store_step(lambda cur, src, t, floor: t2.version_merge(
+            cur, src, CUSTOMER_SCD2, t, keep_closed=False, key_floor=floor)),
+        _store_output,
     ),
     "scd2_two_pass_daily_load": DailyJob(
         "scd2_two_pass_daily_load",
-        lambda spark, d: table(spark, d, "dim_customer_scd2"),
-        _written(lambda s, src, t: t2.version_merge(s, src, CUSTOMER_SCD2, t, mode="two_pass", deletes="ignore"), "scd2-two-pass"),
+        _store_start("scd2-two-pass", lambda spark, d: table(spark, d, "dim_customer_scd2")),
+        _store_step(lambda cur, src, t, floor: t2.version_merge(
+            cur, src, CUSTOMER_SCD2, t, mode="two_pass", deletes="ignore", keep_closed=False, key_floor=floor)),
+        _store_output,
     ),
     "scd2_incremental_model": DailyJob(
         "scd2_incremental_model",
@@ -108,8 +144,10 @@ JOBS: dict[str, DailyJob] = {
     ),
     "scd2_snapshot_job": DailyJob(
         "scd2_snapshot_job",
-        lambda spark, d: spark.createDataFrame([], DIM_SNAPSHOT),
-        _written(lambda s, src, t: t2.version_merge(s, src, CUSTOMER_SNAPSHOT, t, compare="columns"), "snapshot"),
+        _store_start("snapshot", lambda spark, d: spark.createDataFrame([], DIM_SNAPSHOT)),
+        _store_step(lambda cur, src, t, floor: t2.version_merge(
+            cur, src, CUSTOMER_SNAPSHOT, t, compare="columns", keep_closed=False)),
+        _store_output,
     ),
     "scd3_daily_load": DailyJob(
         "scd3_daily_load",
@@ -155,12 +193,12 @@ def scd1_dedup_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 history on the run clock after every extract."""
-    return run(spark, data_dir, JOBS["scd2_daily_load"])[0]
+    return _store_output(run(spark, data_dir, JOBS["scd2_daily_load"])[0])
 
 
 def scd2_two_pass_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-pass Type 2 history after every extract; vanished keys stay open."""
-    return run(spark, data_dir, JOBS["scd2_two_pass_daily_load"])[0]
+    return _store_output(run(spark, data_dir, JOBS["scd2_two_pass_daily_load"])[0])
 
 
 def scd2_incremental_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +208,7 @@ def scd2_incremental_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-strategy snapshot table after every extract."""
-    return run(spark, data_dir, JOBS["scd2_snapshot_job"])[0]
+    return _store_output(run(spark, data_dir, JOBS["scd2_snapshot_job"])[0])
 
 
 def scd3_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,17 @@ def test_version_merge_rejects_unknown_modes(spark):
     src = spark.createDataFrame([], SRC)
     with pytest.raises(ValueError):
         version_merge(dim, src, CUSTOMER_SCD2, T1, deletes="drop")
+
+
+def test_append_only_store_equals_full_rewrite(spark, sf_small):
+    from dimkeeper.plans import daily
+    from dimkeeper.plans.common import materialize, table
+
+    rewrite = daily.DailyJob(
+        "rewrite",
+        lambda s, d: table(s, d, "dim_customer_scd2"),
+        lambda st, src, t: materialize(version_merge(st, src, CUSTOMER_SCD2, t), "rewrite"),
+    )
+    full, _, _ = daily.run(spark, sf_small, rewrite)
+    stored = daily.scd2_daily_load(spark, sf_small)
+    assert Counter(stored.collect()) == Counter(full.select(*stored.columns).collect())
