@@ -86,7 +86,7 @@ def version_merge(
     flag_col: str = "is_deleted",
     deleted_status: tuple[str, str] = ("account_status", "deleted"),
     keep_closed: bool = True,
-    key_floor: Column | None = None,
+    key_floor: Column | int | None = None,
 ) -> DataFrame:
     """Next state of a Type 2 dimension on the run clock.
 

@@ -21,7 +21,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from dimkeeper.operators import scd2 as t2
 from dimkeeper.operators.checks import check_idempotent
 from dimkeeper.operators.keyed import keyed_merge, log_old_values
-from dimkeeper.operators.keys import max_key
 from dimkeeper.operators.reads import valid_at
 from dimkeeper.plans.common import (
     SNAP, extract_times, extracts, materialize, stage_extracts, staged_at, table,
@@ -82,33 +81,42 @@ def _scd4_output(state) -> DataFrame:
     return tag_pair(current, _history(current.sparkSession, loc).drop("run_id"))
 
 
+KEY = "customer_key"
+
+
+def _next_floor(store: VersionStore, run_id: str, floor: int | None) -> int | None:
+    if KEY not in store.schema.fieldNames():
+        return None
+    top = store.run_max(run_id, KEY)
+    return max(v for v in (floor, top, 0) if v is not None)
+
+
 def _store_start(name: str, load_existing):
     """Type 2 state in a ``VersionStore``: the stored dimension becomes the
-    initial run; returns (store, run id of the latest load)."""
+    initial run.  State: (store, latest run id, largest key issued)."""
     def start(spark: SparkSession, data_dir: str):
         existing = load_existing(spark, data_dir)
         store = VersionStore(spark, new_location(spark, name), existing.schema)
         store.write_run(INITIAL_RUN, existing)
-        return store, INITIAL_RUN
+        return store, INITIAL_RUN, _next_floor(store, INITIAL_RUN, None)
     return start
 
 
 def _store_step(merge):
     """One load against a ``VersionStore``: only current rows are joined with
     the extract; the newly closed and the current rows are written as the
-    load's run, and closed history is never rewritten."""
+    load's run, and closed history is never rewritten or rescanned (the key
+    floor is carried from run to run)."""
     def step(state, src, t):
-        store, last = state
-        current = store.current(last)
-        floor = max_key(store.table(last), "customer_key") if "customer_key" in store.schema.fieldNames() else None
+        store, last, floor = state
         run_id = t.isoformat()
-        store.write_run(run_id, merge(current, src, t, floor))
-        return store, run_id
+        store.write_run(run_id, merge(store.current(last), src, t, floor))
+        return store, run_id, _next_floor(store, run_id, floor)
     return step
 
 
 def _store_output(state) -> DataFrame:
-    store, last = state
+    store, last, _ = state
     return store.table(last)
 
 

@@ -53,6 +53,12 @@ class VersionStore:
         d = self._all().where((F.col(RUN) <= run_id) & ~F.col(self.flag))
         return d.select(*self.schema.fieldNames())
 
+    def run_max(self, run_id: str, col: str):
+        """Largest ``col`` among the rows written by ``run_id`` (reads only that
+        run's partitions); with the previous floor this gives the largest key
+        ever issued without scanning the history."""
+        return self._all().where(F.col(RUN) == run_id).agg(F.max(col)).first()[0]
+
     def table(self, run_id: str) -> DataFrame:
         """The whole dimension after ``run_id``."""
         return self.closed(run_id).unionByName(self.current(run_id))
