@@ -85,12 +85,12 @@ def keyed_merge(
             sel.append(F.when(changed, _ts(as_of)).otherwise(F.col(f"_t_{c}")).alias(c))
         else:
             sel.append(F.col(f"_t_{c}").alias(c))
+    if shift not in ("any", "on_change"):
+        raise ValueError(f"shift must be 'on_change' or 'any', not {shift!r}")
+    idx = {c: i for i, c in enumerate(out_cols)}
     for col, (prev_col, at_col) in spec.previous.items():
         col_changed = changed & ~F.col(f"_t_{col}").eqNullSafe(F.col(f"_s_{col}"))
         moves = changed if shift == "any" else col_changed
-        if shift not in ("any", "on_change"):
-            raise ValueError(f"shift must be 'on_change' or 'any', not {shift!r}")
-        idx = {c: i for i, c in enumerate(out_cols)}
         sel[idx[prev_col]] = F.when(moves, F.col(f"_t_{col}")).otherwise(F.col(f"_t_{prev_col}")).alias(prev_col)
         sel[idx[at_col]] = F.when(col_changed, _ts(as_of)).otherwise(F.col(f"_t_{at_col}")).alias(at_col)
     updated = j.select(*sel)
@@ -101,8 +101,7 @@ def keyed_merge(
     new = s.join(t.select(*keys), keys, "left_anti")
     if spec.surrogate_key and spec.surrogate_key in out_cols:
         new = assign_surrogate_keys(new, spec.surrogate_key, keys, max_key(dim, spec.surrogate_key))
-    prev_cols = {p for p, _ in spec.previous.values()} | {a for _, a in spec.previous.values()}
-    types = dict((f.name, f.dataType) for f in dim.schema.fields)
+    types = {f.name: f.dataType for f in dim.schema.fields}
     nsel = []
     for c in out_cols:
         if c in keys or c == spec.surrogate_key:
@@ -111,9 +110,7 @@ def keyed_merge(
             nsel.append(F.col(f"_s_{c}").alias(c))
         elif c == spec.updated_col:
             nsel.append(_ts(as_of).alias(c))
-        elif c in prev_cols:
-            nsel.append(F.lit(None).cast(types[c]).alias(c))
-        else:
+        else:  # previous-value and changed-at columns start empty
             nsel.append(F.lit(None).cast(types[c]).alias(c))
     inserted = new.select(*nsel)
     return updated.unionByName(inserted)

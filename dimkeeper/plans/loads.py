@@ -21,7 +21,7 @@ from dimkeeper.operators.keys import max_key
 from dimkeeper.operators.updates import insert_if_absent as insert_new_only
 from dimkeeper.operators.updates import update_from as update_joined
 from dimkeeper.operators.updates import update_where as update_matching
-from dimkeeper.plans.common import SNAP, extract_at, extract_times, extracts, first_extract, materialize, table
+from dimkeeper.plans.common import extract_at, extract_times, extracts, first_extract, materialize, table
 from dimkeeper.sources import io
 from dimkeeper.sources.schemas import DIM_SCD2, DIM_SCD2_MODEL, DIM_SNAPSHOT, TABLES
 from dimkeeper.sources.storage import new_location

@@ -15,7 +15,6 @@ reads the newest state committed by an earlier batch, or the initial table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimkeeper.sources.io import read_source
@@ -72,6 +71,3 @@ class BatchState:
     def commit(self, batch_id: int, table: DataFrame) -> None:
         table.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/state/batch={batch_id}")
 
-
-def batch_filter(df: DataFrame, col: str, value) -> DataFrame:
-    return df.where(F.col(col) == value)

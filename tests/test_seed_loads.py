@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import functions as F
-
 from dimkeeper.functions.hashing import hashdiff
 from dimkeeper.operators.feed import change_feed
 from dimkeeper.operators.keyed import keyed_merge, log_old_values
