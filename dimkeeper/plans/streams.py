@@ -36,7 +36,7 @@ def stream_apply_to_current(spark: SparkSession, data_dir: str) -> DataFrame:
     state = BatchState(spark, new_location(spark, "stream-current"), current, CUSTOMER_STREAM)
     final = feeds.stream_upsert(
         _stream_of(spark, data_dir, "customer_stream", CUSTOMER_STREAM), state,
-        feeds.apply_last_events, new_location(spark, "stream-current-ck"),
+        feeds.apply_last_events, new_location(spark, "stream-current-ck"), floor_col="customer_key",
     )
     return final.where("present").drop("present")
 

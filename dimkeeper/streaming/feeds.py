@@ -84,17 +84,18 @@ def last_events(events: DataFrame) -> DataFrame:
     return dedup_latest(events, ["customer_id"], order_events(events))
 
 
-def apply_last_events(prev: DataFrame, log: DataFrame, touched: DataFrame) -> DataFrame:
+def apply_last_events(prev: DataFrame, log: DataFrame, touched: DataFrame, floor=None) -> DataFrame:
     """Keyed table after the change events: for each touched key the last event
     among all events received for it decides (INSERT: its values and
     ``dbt_updated_at = change_ts``; DELETE: the row is absent, kept as a
     tombstone with ``present`` false so the key is never reissued).  Stored
     keys keep their ``customer_key``; unseen customers get new keys above all
-    issued."""
+    issued (``floor``; by default the largest key in ``prev``)."""
     last = last_events(log.join(touched, "customer_id", "left_semi"))
     known = prev.select("customer_id", "customer_key")
     fresh = last.select("customer_id").join(known, "customer_id", "left_anti")
-    fresh = assign_surrogate_keys(fresh, "customer_key", ["customer_id"], max_key(prev, "customer_key"))
+    floor = max_key(prev, "customer_key") if floor is None else floor
+    fresh = assign_surrogate_keys(fresh, "customer_key", ["customer_id"], floor)
     keyed = last.join(known.unionByName(fresh.select("customer_id", "customer_key")), "customer_id", "inner")
     rows = keyed.select(
         "customer_key", "customer_id", *ATTRS, F.col("change_ts").alias("dbt_updated_at"),
@@ -119,23 +120,36 @@ def versions_from_changes(events: DataFrame) -> DataFrame:
 
 
 class _Upsert:
-    """``foreachBatch`` body: log the batch, rebuild the touched keys, commit."""
+    """``foreachBatch`` body: log the batch, rebuild the touched keys from every
+    event received for their buckets, commit the touched buckets.
 
-    def __init__(self, state: BatchState, rebuild):
-        self.state, self.rebuild = state, rebuild
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.append_log(batch_id, batch)
-        log = self.state.log_through(batch_id)
-        touched = batch.select("customer_id").distinct()
-        prev = self.state.state_before(batch_id)
-        self.state.commit(batch_id, self.rebuild(prev, log, touched))
+    ``floor_col`` names a surrogate key whose floor (largest key in the whole
+    table) the rebuild needs for new keys; it is read as one column."""
 
+    def __init__(self, state: BatchState, rebuild, floor_col: str | None = None):
+        self.state, self.rebuild, self.floor_col = state, rebuild, floor_col
 
-def stream_upsert(stream: DataFrame, state: BatchState, rebuild, checkpoint: str) -> DataFrame:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        st = self.state
+        st.append_log(batch_id, batch)
+        touched = batch.select(st.key).distinct()
+        bks = st.touched_buckets(batch)
+        log = st.log_through(batch_id, bks)
+        prev = st.state_before(batch_id, bks)
+        if self.floor_col:
+            floor = max_key(st.state_before(batch_id).select(self.floor_col), self.floor_col)
+            rows = self.rebuild(prev, log, touched, floor)
+        else:
+            rows = self.rebuild(prev, log, touched)
+        st.commit(batch_id, rows)
+
+
+def stream_upsert(
+    stream: DataFrame, state: BatchState, rebuild, checkpoint: str, floor_col: str | None = None
+) -> DataFrame:
     """Run a ``foreachBatch`` upsert over all available input; returns the table."""
     q = (
-        stream.writeStream.foreachBatch(_Upsert(state, rebuild))
+        stream.writeStream.foreachBatch(_Upsert(state, rebuild, floor_col))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     run_available(q)

@@ -1,23 +1,28 @@
-"""Per-micro-batch state for ``foreachBatch`` sinks.
-
-A stream that maintains a table (not just appends to one) keeps, under one
-root folder:
-
-* ``log/batch=<id>``   the input rows received in micro-batch ``id``;
-* ``state/batch=<id>`` the table after micro-batch ``id``.
-
-Both are written with overwrite of exactly that batch's folder, so when the
-engine replays a micro-batch after a failure (it does so with the same id and
-the same input) the result is the same files, not a second copy.  A batch
-reads the newest state committed by an earlier batch, or the initial table.
+"""Per-micro-batch state for ``foreachBatch`` sinks that maintain a keyed table.
+
+Rows are spread over a fixed number of key buckets
+(``pmod(xxhash64(key), buckets)``).  Under one root folder the sink keeps:
+
+* ``log/batch=<id>/_bucket=<b>``   input rows received in micro-batch ``id``;
+* ``state/batch=<id>/_bucket=<b>`` the table's rows of bucket ``b`` after
+  micro-batch ``id``, written only for the buckets that batch touched.
+
+A micro-batch reads the log and the latest state of the buckets its keys fall
+in, rebuilds those keys, and writes just those buckets; the table is, per
+bucket, the newest batch that wrote it (or the initial table).  A batch is
+written with overwrite of exactly its own folder, so when the engine replays
+a micro-batch after a failure (same id, same input) the result is the same
+files, not a second copy.  Folder listing happens on the driver and grows
+with batches times buckets, never with rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimkeeper.sources.io import read_source
+BUCKET = "_bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,47 +32,73 @@ def _fs(spark: SparkSession, path: str):
 
 
 class BatchState:
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, log_schema: StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.initial = initial
-        self.schema = initial.schema
-        self.log_schema = log_schema
-
-    def _committed(self, kind: str) -> list[int]:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        initial: DataFrame,
+        log_schema: StructType,
+        key: str = "customer_id",
+        buckets: int = 64,
+    ):
+        self.spark, self.root, self.initial = spark, root.rstrip("/"), initial
+        self.schema, self.log_schema, self.key, self.buckets = initial.schema, log_schema, key, buckets
+
+    def bucket_of(self, df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(df[self.key]), F.lit(self.buckets)).cast("int")
+
+    def _listing(self, kind: str) -> dict[int, list[int]]:
+        """Committed batch ids of ``kind`` and the buckets each one wrote."""
         fs, p = _fs(self.spark, f"{self.root}/{kind}")
+        out: dict[int, list[int]] = {}
         if not fs.exists(p):
-            return []
-        ids = []
+            return out
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("batch="):
-                ok = fs.exists(st.getPath().suffix("/_SUCCESS"))
-                if ok:
-                    ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
-
-    def state_before(self, batch_id: int) -> DataFrame:
-        """The table as committed by the newest batch before ``batch_id``."""
-        done = [b for b in self._committed("state") if b < batch_id]
-        if not done:
-            return self.initial
-        return read_source(self.spark, f"{self.root}/state/batch={done[-1]}", self.schema)
+            if not name.startswith("batch=") or not fs.exists(st.getPath().suffix("/_SUCCESS")):
+                continue
+            bids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(st.getPath())
+                    if s.getPath().getName().startswith(BUCKET + "=")]
+            out[int(name.split("=", 1)[1])] = bids
+        return out
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Buckets of the keys in ``rows`` (at most ``buckets`` values)."""
+        return sorted(r[0] for r in rows.select(self.bucket_of(rows).alias("b")).distinct().collect())
+
+    def state_before(self, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+        """The table as committed before ``batch_id`` (only ``buckets`` if given)."""
+        wanted = set(range(self.buckets)) if buckets is None else set(buckets)
+        newest: dict[int, int] = {}
+        for b_id, bks in sorted(self._listing("state").items()):
+            if b_id < batch_id:
+                for k in bks:
+                    newest[k] = b_id
+        paths = [f"{self.root}/state/batch={b_id}/{BUCKET}={k}" for k, b_id in sorted(newest.items()) if k in wanted]
+        stored = self._read(paths, self.schema)
+        initial_bks = sorted(wanted - set(newest))
+        init = self.initial.where(self.bucket_of(self.initial).isin(initial_bks)) if initial_bks else self.initial.limit(0)
+        return stored.unionByName(init.select(*self.schema.fieldNames()))
 
     def latest(self) -> DataFrame:
         return self.state_before(1 << 62)
 
     def append_log(self, batch_id: int, rows: DataFrame) -> None:
-        rows.select(*self.log_schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
-
-    def log_through(self, batch_id: int) -> DataFrame:
-        """Every input row received up to and including ``batch_id``."""
-        done = [b for b in self._committed("log") if b <= batch_id]
-        if not done:
-            return self.spark.createDataFrame([], self.log_schema)
-        paths = [f"{self.root}/log/batch={b}" for b in done]
-        return self.spark.read.schema(self.log_schema).parquet(*paths)
-
-    def commit(self, batch_id: int, table: DataFrame) -> None:
-        table.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/state/batch={batch_id}")
-
+        (rows.select(*self.log_schema.fieldNames(), self.bucket_of(rows).alias(BUCKET))
+            .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/log/batch={batch_id}"))
+
+    def log_through(self, batch_id: int, buckets: list[int]) -> DataFrame:
+        """Every input row of ``buckets`` received up to and including ``batch_id``."""
+        want = set(buckets)
+        paths = [f"{self.root}/log/batch={b_id}/{BUCKET}={k}"
+                 for b_id, bks in sorted(self._listing("log").items()) if b_id <= batch_id
+                 for k in bks if k in want]
+        return self._read(paths, self.log_schema)
+
+    def commit(self, batch_id: int, rows: DataFrame) -> None:
+        """Write the touched buckets' rows as this batch's state."""
+        (rows.select(*self.schema.fieldNames(), self.bucket_of(rows).alias(BUCKET))
+            .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/state/batch={batch_id}"))

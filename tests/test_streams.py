@@ -66,9 +66,10 @@ def test_apply_to_current_stream_equals_batch(spark, tmp_path):
     state = BatchState(spark, str(tmp_path / "state"), base.withColumn("present", F.lit(True)), CUSTOMER_STREAM)
     ck = str(tmp_path / "ck")
     stream = lambda: feeds.read_stream(spark, src + "/*", CUSTOMER_STREAM)
-    feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck)
+    feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck, floor_col="customer_key")
     second()
-    final = feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck).where("present").drop("present")
+    final = feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck, floor_col="customer_key")
+    final = final.where("present").drop("present")
     got = {r.customer_id: (r.city, r.plan_tier, r.dbt_updated_at) for r in final.collect()}
     assert got == {1: ("Pune", "enterprise", D(2)), 3: ("Agra", "free", D(5)), 9: ("Lima", "free", D(3)), 7: ("Rome", "free", D(1))}
     keys = {r.customer_id: r.customer_key for r in final.collect()}
