@@ -119,9 +119,10 @@ def versions_from_changes(events: DataFrame) -> DataFrame:
     return versions_from_events(ev, MODEL, "change_ts", delete_col="_del", drop_repeats=False)
 
 
-class _Upsert:
-    """``foreachBatch`` body: log the batch, rebuild the touched keys from every
-    event received for their buckets, commit the touched buckets.
+class Upsert:
+    """One batch of a keyed upsert (the ``foreachBatch`` body): log the batch,
+    rebuild the touched keys from every event received for their buckets,
+    commit the touched buckets.
 
     ``floor_col`` names a surrogate key whose floor (largest key in the whole
     table) the rebuild needs for new keys; it is read as one column."""
@@ -149,7 +150,7 @@ def stream_upsert(
 ) -> DataFrame:
     """Run a ``foreachBatch`` upsert over all available input; returns the table."""
     q = (
-        stream.writeStream.foreachBatch(_Upsert(state, rebuild, floor_col))
+        stream.writeStream.foreachBatch(Upsert(state, rebuild, floor_col))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     run_available(q)

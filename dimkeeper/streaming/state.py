@@ -39,9 +39,13 @@ class BatchState:
         initial: DataFrame,
         log_schema: StructType,
         key: str = "customer_id",
-        buckets: int = 64,
+        buckets: int | None = None,
     ):
+        """``buckets`` defaults to the session's ``spark.sql.shuffle.partitions``,
+        the parallelism the cluster is already sized for."""
         self.spark, self.root, self.initial = spark, root.rstrip("/"), initial
+        if buckets is None:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self.schema, self.log_schema, self.key, self.buckets = initial.schema, log_schema, key, buckets
 
     def bucket_of(self, df: DataFrame) -> Column:
