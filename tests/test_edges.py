@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 from datetime import datetime, timedelta
@@ -179,3 +180,28 @@ def test_append_only_store_equals_full_rewrite(spark, sf_small):
     full, _, _ = daily.run(spark, sf_small, rewrite)
     stored = daily.scd2_daily_load(spark, sf_small)
     assert Counter(stored.collect()) == Counter(full.select(*stored.columns).collect())
+
+
+def test_late_rows_slot_into_stored_history_without_the_log(spark):
+    from dimkeeper.operators.history import scd2_late_arriving
+
+    d = lambda n: datetime(2024, 1, n)
+    h = lambda c: hashlib.md5(f"e|{c}|free|active".encode()).hexdigest()
+    stored = spark.createDataFrame([
+        # customer 1: A [1,5), C [5,-); customer 2: A [1,-); customer 3: untouched, soft-deleted at 4
+        (10, 1, "e", "A", "free", "active", h("A"), d(1), d(5), False, d(1)),
+        (11, 1, "e", "C", "free", "active", h("C"), d(5), None, True, d(5)),
+        (12, 2, "e", "A", "free", "active", h("A"), d(1), None, True, d(1)),
+        (13, 3, "e", "A", "free", "active", h("A"), d(1), d(4), False, d(1)),
+    ], DIM_SCD2)
+    late = _obs(spark, [(1, d(3), d(9), "B"), (2, d(3), d(9), "B")])
+    out = scd2_late_arriving(stored, late, CUSTOMER_SCD2, d(10))
+    got = {(r.customer_id, r.valid_from): (r.city, r.valid_to, r.is_current, r.customer_key) for r in out.collect()}
+    assert got[(1, d(1))] == ("A", d(3), False, 10)
+    assert got[(1, d(3))][:3] == ("B", d(5), False) and got[(1, d(3))][3] > 13
+    assert got[(1, d(5))] == ("C", None, True, 11)
+    # Without the log the stored single version A [1,-) cannot come back after B.
+    assert got[(2, d(1))] == ("A", d(3), False, 12)
+    assert got[(2, d(3))][:3] == ("B", None, True)
+    assert got[(3, d(1))] == ("A", d(4), False, 13)
+    assert len(got) == 6
