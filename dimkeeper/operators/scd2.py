@@ -333,8 +333,13 @@ def scd2_incremental(
     target: DataFrame | None, src: DataFrame, spec: DimSpec, layout: StructType, on_late: str = "ignore"
 ) -> DataFrame:
     """Event-clock Type 2 model: the full load when there is no target yet,
-    else the target merged with ``scd2_delta`` on ``(key, valid_from)``."""
+    else the target merged with ``scd2_delta`` on ``(key, valid_from)``.
+    Fails if the target's column names or types differ from ``layout``."""
     if target is None:
         return scd2_initial_load(src, spec, layout)
+    have = [(f.name, f.dataType.simpleString()) for f in target.schema.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in layout.fields]
+    if sorted(have) != sorted(want):
+        raise ValueError(f"schema change: target has {have}, the model has {want}")
     delta = scd2_delta(target, src, spec, on_late)
     return merge_by_key(target, delta, list(spec.keys) + [spec.valid_from])

@@ -27,6 +27,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, f"{data_dir.rstrip('/')}/{name}.parquet", TABLES[name])
 
 
+def dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored dimension, or a typed empty one when there is none yet."""
+    from dimkeeper.sources.io import read_dimension
+
+    return read_dimension(spark, f"{data_dir.rstrip('/')}/{name}.parquet", TABLES[name])
+
+
 def extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "customer_snapshots")
 

@@ -23,7 +23,7 @@ from dimkeeper.operators.checks import check_idempotent
 from dimkeeper.operators.keyed import keyed_merge, log_old_values
 from dimkeeper.operators.reads import valid_at
 from dimkeeper.plans.common import (
-    SNAP, extract_times, extracts, materialize, stage_extracts, staged_at, table,
+    SNAP, dimension, extract_times, extracts, materialize, stage_extracts, staged_at, table,
 )
 from dimkeeper.plans.loads import CUSTOMER_MODEL, CUSTOMER_SNAPSHOT, tag_pair, with_history_keys
 from dimkeeper.sources import io
@@ -52,9 +52,9 @@ def _scd4_start(spark: SparkSession, data_dir: str):
     """Type 4 state: the current table and the location of the history, which
     holds the stored rows (``run_id`` NULL) and one partition per run."""
     loc = new_location(spark, "history")
-    hist = table(spark, data_dir, "dim_customer_history")
+    hist = dimension(spark, data_dir, "dim_customer_history")
     hist.withColumn("run_id", F.lit(None).cast("string")).write.partitionBy("run_id").parquet(loc)
-    return table(spark, data_dir, "dim_customer_current"), loc
+    return dimension(spark, data_dir, "dim_customer_current"), loc
 
 
 def _history(spark: SparkSession, loc: str) -> DataFrame:
@@ -123,24 +123,24 @@ def _store_output(state) -> DataFrame:
 JOBS: dict[str, DailyJob] = {
     "scd1_daily_load": DailyJob(
         "scd1_daily_load",
-        lambda spark, d: table(spark, d, "dim_customer_current"),
+        lambda spark, d: dimension(spark, d, "dim_customer_current"),
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD1, t), "scd1"),
     ),
     "scd1_dedup_daily_load": DailyJob(
         "scd1_dedup_daily_load",
-        lambda spark, d: table(spark, d, "dim_customer_current"),
+        lambda spark, d: dimension(spark, d, "dim_customer_current"),
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD1, t, compare="loose"), "scd1-loose"),
     ),
     "scd2_daily_load": DailyJob(
         "scd2_daily_load",
-        _store_start("scd2", lambda spark, d: table(spark, d, "dim_customer_scd2")),
+        _store_start("scd2", lambda spark, d: dimension(spark, d, "dim_customer_scd2")),
         _store_step(lambda cur, src, t, floor: t2.version_merge(
             cur, src, CUSTOMER_SCD2, t, keep_closed=False, key_floor=floor)),
         _store_output,
     ),
     "scd2_two_pass_daily_load": DailyJob(
         "scd2_two_pass_daily_load",
-        _store_start("scd2-two-pass", lambda spark, d: table(spark, d, "dim_customer_scd2")),
+        _store_start("scd2-two-pass", lambda spark, d: dimension(spark, d, "dim_customer_scd2")),
         _store_step(lambda cur, src, t, floor: t2.version_merge(
             cur, src, CUSTOMER_SCD2, t, mode="two_pass", deletes="ignore", keep_closed=False, key_floor=floor)),
         _store_output,
@@ -159,12 +159,12 @@ JOBS: dict[str, DailyJob] = {
     ),
     "scd3_daily_load": DailyJob(
         "scd3_daily_load",
-        lambda spark, d: table(spark, d, "dim_customer_scd3"),
+        lambda spark, d: dimension(spark, d, "dim_customer_scd3"),
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD3, t), "scd3"),
     ),
     "scd3_shift_any_daily_load": DailyJob(
         "scd3_shift_any_daily_load",
-        lambda spark, d: table(spark, d, "dim_customer_scd3"),
+        lambda spark, d: dimension(spark, d, "dim_customer_scd3"),
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD3, t, shift="any"), "scd3-any"),
     ),
     "scd4_daily_load": DailyJob("scd4_daily_load", _scd4_start, _scd4_step, _scd4_output),

@@ -205,3 +205,20 @@ def test_late_rows_slot_into_stored_history_without_the_log(spark):
     assert got[(2, d(3))][:3] == ("B", None, True)
     assert got[(3, d(1))] == ("A", d(4), False, 13)
     assert len(got) == 6
+
+
+def test_incremental_model_refuses_a_drifted_target(spark):
+    from dimkeeper.operators.scd2 import scd2_incremental
+    from dimkeeper.sources.schemas import DIM_SCD2_MODEL
+
+    model = DimSpec(surrogate_key=None, created_col=None)
+    target = spark.createDataFrame([], DIM_SCD2_MODEL).withColumn("extra", F.lit(1))
+    with pytest.raises(ValueError, match="schema change"):
+        scd2_incremental(target, spark.createDataFrame([], SRC), model, DIM_SCD2_MODEL)
+
+
+def test_daily_jobs_start_from_an_empty_dimension_when_none_exists(spark, tmp_path):
+    from dimkeeper.plans.common import dimension
+
+    empty_dim = dimension(spark, str(tmp_path), "dim_customer_scd2")
+    assert empty_dim.count() == 0 and empty_dim.schema == DIM_SCD2
