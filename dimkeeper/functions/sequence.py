@@ -38,11 +38,14 @@ def with_neighbours(
     prev: str | None = None,
     next: str | None = None,
     position: str | None = None,
+    running: dict[str, str] | None = None,
     bucket: Column | None | bool = True,
 ) -> DataFrame:
     """Add ``prev`` / ``next`` (struct of ``values`` of the neighbouring row, or
-    NULL at the ends) and ``position`` (1-based int) per key, ordered by
-    ``order`` ascending.  ``order`` must be a total order within a key.
+    NULL at the ends), ``position`` (1-based int) and ``running`` sums
+    (output column -> summed column, up to and including the row) per key,
+    ordered by ``order`` ascending.  ``order`` must be a total order within a
+    key.
 
     ``bucket``: a Column that is monotone in ``order`` (default: the calendar
     day of ``order[0]``); ``False`` uses one plain window per key.
@@ -60,6 +63,8 @@ def with_neighbours(
             out = out.withColumn(next, F.lead(row).over(w))
         if position:
             out = out.withColumn(position, F.row_number().over(w))
+        for name, col in (running or {}).items():
+            out = out.withColumn(name, F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         return out
 
     bcol = F.to_date(F.col(order[0])) if bucket is True else bucket
@@ -68,12 +73,17 @@ def with_neighbours(
     d = d.withColumn("_seq_p", F.lag(row).over(w)).withColumn("_seq_n", F.lead(row).over(w))
     if position:
         d = d.withColumn("_seq_r", F.row_number().over(w))
+    running = running or {}
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    for i, col in enumerate(running.values()):
+        d = d.withColumn(f"_seq_s{i}", F.sum(col).over(upto))
 
     okey = F.struct(*[F.col(c) for c in order])
     summary = d.groupBy(*keys, _BK).agg(
         F.min_by(row, okey).alias("_seq_first"),
         F.max_by(row, okey).alias("_seq_last"),
         F.count(F.lit(1)).alias("_seq_cnt"),
+        *[F.sum(col).alias(f"_seq_t{i}") for i, col in enumerate(running.values())],
     )
     ws = Window.partitionBy(*keys).orderBy(F.col(_BK).asc())
     summary = summary.select(
@@ -84,14 +94,26 @@ def with_neighbours(
         F.coalesce(
             F.sum("_seq_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_seq_before"),
+        *[
+            F.coalesce(F.sum(f"_seq_t{i}").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_seq_b{i}")
+            for i in range(len(running))
+        ],
     )
-    d = d.join(summary, keys + [_BK], "left")
-    cols = [c for c in df.columns]
-    sel = [F.col(c) for c in cols]
+    # NULL-safe on the key columns, so a NULL key part keeps its summary.
+    summary = summary.select(*[F.col(c).alias(f"_seq_k_{c}") for c in keys + [_BK]],
+                             *[c for c in summary.columns if c not in keys + [_BK]])
+    cond = None
+    for c in keys + [_BK]:
+        term = F.col(c).eqNullSafe(F.col(f"_seq_k_{c}"))
+        cond = term if cond is None else cond & term
+    d = d.join(summary, cond, "left")
+    sel = [F.col(c) for c in df.columns]
     if prev:
         sel.append(F.coalesce(F.col("_seq_p"), F.col("_seq_bp")).alias(prev))
     if next:
         sel.append(F.coalesce(F.col("_seq_n"), F.col("_seq_bn")).alias(next))
     if position:
         sel.append((F.col("_seq_before") + F.col("_seq_r")).cast("int").alias(position))
+    for i, name in enumerate(running):
+        sel.append((F.col(f"_seq_b{i}") + F.col(f"_seq_s{i}")).alias(name))
     return d.select(*sel)

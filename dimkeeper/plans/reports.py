@@ -157,9 +157,9 @@ def daily_plan_mix(dim: DataFrame) -> DataFrame:
     ``valid_from`` (rounded inwards).
 
     Work is proportional to the number of versions, not versions times days:
-    each (customer, plan) keeps the union of its covered midnights as day
-    ranges, which become +1/-1 events; a running sum over days per plan gives
-    the counts.  Only the (plan, day) grid, bounded by plans times days, is
+    each version's covered midnights become a day range, whose ends become
+    +1/-1 events per plan once overlaps of one customer are merged; a running
+    sum over days per plan gives the counts.  Only the (plan, day) grid, bounded by plans times days, is
     generated."""
     lo_hi = dim.agg(F.min("valid_from").alias("lo"), F.max("valid_from").alias("hi")).first()
     if lo_hi["lo"] is None:
@@ -179,15 +179,18 @@ def daily_plan_mix(dim: DataFrame) -> DataFrame:
         F.greatest(ceil_day("valid_from"), d0).alias("s"),
         F.least(F.coalesce(ceil_day("valid_to"), d1), d1).alias("e"),
     ).where(F.col("s") < F.col("e"))
-    # Union of overlapping spans per (customer, plan) so a customer counts once.
-    w = Window.partitionBy("customer_id", "plan_tier").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_reach", F.max("e").over(w))
-    spans = spans.withColumn("_grp", F.sum(F.when(F.col("_reach").isNull() | (F.col("s") > F.col("_reach")), 1).otherwise(0)).over(
-        Window.partitionBy("customer_id", "plan_tier").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, 0)))
-    merged = spans.groupBy("customer_id", "plan_tier", "_grp").agg(F.min("s").alias("s"), F.max("e").alias("e"))
-    events = merged.select("plan_tier", F.col("s").alias("day"), F.lit(1).alias("delta")).unionByName(
-        merged.select("plan_tier", F.col("e").alias("day"), F.lit(-1).alias("delta"))
-    )
+    # A customer counts once per plan and day even with overlapping spans:
+    # per (customer, plan) the coverage count runs along the days, and only
+    # its changes between zero and non-zero become +1/-1 plan events.  The
+    # running count uses the bucketed neighbour helper, so a customer with a
+    # very long history is spread over many tasks.
+    cp = ["customer_id", "plan_tier"]
+    edges = spans.select(*cp, F.col("s").alias("day"), F.lit(1).alias("d")).unionByName(
+        spans.select(*cp, F.col("e").alias("day"), F.lit(-1).alias("d"))
+    ).groupBy(*cp, "day").agg(F.sum("d").alias("d"))
+    cov = with_neighbours(edges, cp, ["day"], ["day"], running={"cov": "d"}, bucket=F.trunc("day", "MM"))
+    flips = (F.col("cov") > 0).cast("int") - ((F.col("cov") - F.col("d")) > 0).cast("int")
+    events = cov.select("plan_tier", "day", flips.alias("delta")).where(F.col("delta") != 0)
     per_day = events.groupBy("plan_tier", "day").agg(F.sum("delta").alias("delta"))
     plans = per_day.select("plan_tier").distinct()
     grid = plans.select("plan_tier", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))

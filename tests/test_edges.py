@@ -82,17 +82,19 @@ def test_surrogate_keys_are_dense_unique_and_stable(spark):
 def test_neighbours_match_a_plain_window(spark, bucket):
     rnd = random.Random(7)
     start = datetime(2024, 1, 1)
-    # Key 0 is hot: most rows, spread over many days.
-    rows = [(0 if rnd.random() < 0.6 else rnd.randint(1, 20), start + timedelta(minutes=rnd.randint(0, 60 * 24 * 30)), i)
-            for i in range(3000)]
+    # Key 0 is hot; key NULL is a group of its own.
+    rows = [(0 if rnd.random() < 0.6 else rnd.choice([None, *range(1, 20)]),
+             start + timedelta(minutes=rnd.randint(0, 60 * 24 * 30)), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, t timestamp_ntz, v long")
     b = F.date_trunc("hour", "t") if bucket == "hour" else bucket
-    got = with_neighbours(df, ["k"], ["t", "v"], ["v"], prev="p", next="n", position="pos", bucket=b)
+    got = with_neighbours(df, ["k"], ["t", "v"], ["v"], prev="p", next="n", position="pos",
+                          running={"acc": "v"}, bucket=b)
     w = Window.partitionBy("k").orderBy("t", "v")
     want = df.select("k", "t", "v", F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"),
-                     F.row_number().over(w).alias("pos"))
-    g = {(r.k, r.v): (r.p.v if r.p else None, r.n.v if r.n else None, r.pos) for r in got.collect()}
-    e = {(r.k, r.v): (r.pv, r.nv, r.pos) for r in want.collect()}
+                     F.row_number().over(w).alias("pos"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("acc"))
+    g = {(r.k, r.v): (r.p.v if r.p else None, r.n.v if r.n else None, r.pos, r.acc) for r in got.collect()}
+    e = {(r.k, r.v): (r.pv, r.nv, r.pos, r.acc) for r in want.collect()}
     assert g == e
 
 
