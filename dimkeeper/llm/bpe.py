@@ -228,26 +228,21 @@ def _shared_encoder(spark: SparkSession, ranks: dict[bytes, int]):
 _ENCODERS: dict[str, BytePairEncoder] = {}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text.
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", into: str = "ids") -> DataFrame:
+    """Adds the token ids of every whole text, an array of int.
 
-    Returns the id column and ``ids``, an array of int.  Strings of special
-    tokens are ordinary text.  Null and empty texts give an empty array;
-    repeated and null ids give one row each.
+    Strings of special tokens are ordinary text.  Null and empty texts give an
+    empty array.  Letters newer than Python's Unicode tables count as symbols.
     """
     encoder = _shared_encoder(docs.sparkSession, ranks)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = encoder()
-        for batch in batches:
-            texts = batch["_text"].tolist()
-            for i, j in blocks(texts):
-                ids = [np.array(x, dtype=np.int32) for x, _ in own.encode(texts[i:j])]
-                yield pd.DataFrame({id_col: batch[id_col].iloc[i:j].to_numpy(), "ids": ids})
-
-    chosen = docs.select(F.col(id_col).alias(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    kind = chosen.schema[id_col].dataType.simpleString()
-    return chosen.mapInPandas(run, f"`{id_col}` {kind}, ids array<int>")
+    @F.pandas_udf("array<int>")
+    def encoded(texts: pd.Series) -> pd.Series:
+        own, every = encoder(), texts.tolist()
+        ids = (ids for i, j in blocks(every) for ids, _ in own.encode(every[i:j]))
+        return pd.Series([np.array(x, dtype=np.int32) for x in ids], dtype=object)
+
+    return docs.withColumn(into, encoded(F.coalesce(F.col(text_col), F.lit(""))))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", into: str = "decoded") -> DataFrame:

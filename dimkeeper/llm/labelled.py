@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -39,21 +39,13 @@ def sample(
     return rows["text"].tolist(), rows["label"].to_numpy()
 
 
-def score(
-    docs: DataFrame,
-    scores: Callable[[Sequence[str]], np.ndarray],
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """The id column and a ``score`` for every whole text; a null text counts as empty."""
+def score(docs: DataFrame, scores: Callable[[Sequence[str]], np.ndarray], text_col: str = "text", into: str = "score") -> DataFrame:
+    """Adds the score of every whole text; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(scores)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["_text"].tolist()
-            for i, j in blocks(texts):
-                yield pd.DataFrame({id_col: batch[id_col].iloc[i:j].to_numpy(), "score": shared.value(texts[i:j])})
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        every = texts.tolist()
+        return pd.Series(np.concatenate([shared.value(every[i:j]) for i, j in blocks(every)] or [np.zeros(0)]))
 
-    chosen = docs.select(F.col(id_col).alias(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    kind = chosen.schema[id_col].dataType.simpleString()
-    return chosen.mapInPandas(run, f"`{id_col}` {kind}, score double")
+    return docs.withColumn(into, scored(F.coalesce(F.col(text_col), F.lit(""))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.llm import bpe, decontaminate, labelled, lines, pii, quality, simhash, toxicity
+from dimkeeper.llm import bpe, decontaminate, html, labelled, lines, pii, quality, secrets, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded again, as digests."""
     ranks = bpe.read_ranks()
-    encoded = bpe.encode(_table(spark, data_dir, "documents"), ranks)
+    encoded = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return bpe.decode(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -99,3 +99,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
     model = quality.train(*labelled.sample(docs, _table(spark, data_dir, "labels"), "quality", ~held_out))
     return _judged(labelled.score(docs, model.scores), held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html.extract_main_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between near-duplicate embeddings; the smallest id of each group is kept."""
+    found = vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per kind and all spans."""
+    docs = _table(spark, data_dir, "documents")
+    return _span_digest(secrets.find_secrets(docs, secrets.learn_tagger(docs)), list(secrets.CORE_KINDS))
