@@ -6,7 +6,7 @@ memory depends on the block (or the longest single text), not on the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Sized
 
 import numpy as np
 
@@ -16,7 +16,7 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def blocks(texts: Sequence[str], max_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
+def blocks(texts: Sequence[Sized], max_chars: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` that hold about ``max_chars`` characters, one text at least."""
     begin = size = 0
     for i, text in enumerate(texts):

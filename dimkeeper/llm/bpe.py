@@ -19,11 +19,12 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.llm.arrays import blocks, code_points
+from dimkeeper.llm.arrays import code_points
+from dimkeeper.llm.columns import with_column
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -231,27 +232,22 @@ _ENCODERS: dict[str, BytePairEncoder] = {}
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", into: str = "ids") -> DataFrame:
     """Adds the token ids of every whole text, an array of int.
 
-    Strings of special tokens are ordinary text.  Null and empty texts give an
-    empty array.  Letters newer than Python's Unicode tables count as symbols.
+    Strings of special tokens are ordinary text.  Null texts are taken as empty
+    and come back as such; empty texts have no ids.  Letters newer than Python's
+    Unicode tables count as symbols.
     """
     encoder = _shared_encoder(docs.sparkSession, ranks)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        own, every = encoder(), texts.tolist()
-        ids = (ids for i, j in blocks(every) for ids, _ in own.encode(every[i:j]))
-        return pd.Series([np.array(x, dtype=np.int32) for x in ids], dtype=object)
+    def encoded(texts: list[str]) -> pa.Array:
+        ids = [np.array(found, dtype=np.int32) for found, _ in encoder().encode(texts)]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
-    return docs.withColumn(into, encoded(F.coalesce(F.col(text_col), F.lit(""))))
+    return with_column(docs.fillna("", [text_col]), text_col, into, "array<int>", encoded)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids", into: str = "decoded") -> DataFrame:
-    """Adds the bytes that the ids stand for; null ids give null."""
+    """Adds the bytes that the ids stand for; null ids stand for none."""
     encoder = _shared_encoder(encoded.sparkSession, ranks)
-
-    @F.pandas_udf("binary")
-    def decoded(ids: pd.Series) -> pd.Series:
-        own = encoder()
-        return pd.Series([None if x is None else own.decode(x.tolist()) for x in ids], dtype=object)
-
-    return encoded.withColumn(into, decoded(F.col(ids_col)))
+    filled = encoded.withColumn(ids_col, F.coalesce(F.col(ids_col), F.array().cast("array<int>")))
+    return with_column(filled, ids_col, into, "binary", lambda ids: pa.array(map(encoder().decode, ids), pa.binary()))

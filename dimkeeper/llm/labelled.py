@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimkeeper.llm.arrays import blocks
+from dimkeeper.llm.columns import with_column
 
 #: Labelled documents a classifier learns from at most, chosen by a hash of the id.
 MAX_TRAINING_ROWS = 6_000
@@ -42,10 +42,7 @@ def sample(
 def score(docs: DataFrame, scores: Callable[[Sequence[str]], np.ndarray], text_col: str = "text", into: str = "score") -> DataFrame:
     """Adds the score of every whole text; a null text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(scores)
-
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        every = texts.tolist()
-        return pd.Series(np.concatenate([shared.value(every[i:j]) for i, j in blocks(every)] or [np.zeros(0)]))
-
-    return docs.withColumn(into, scored(F.coalesce(F.col(text_col), F.lit(""))))
+    return with_column(
+        docs.withColumn("_filled", F.coalesce(F.col(text_col), F.lit(""))), "_filled", into, "double",
+        lambda texts: pa.array(shared.value(texts)),
+    ).drop("_filled")

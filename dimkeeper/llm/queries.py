@@ -91,14 +91,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic; a quarter of the labels is held out from training."""
     docs, held_out = _table(spark, data_dir, "documents"), _remainder(4) == 2
     model = toxicity.train(*labelled.sample(docs, _table(spark, data_dir, "labels"), "toxic", ~held_out))
-    return _judged(labelled.score(docs, model.scores), held_out)
+    return _judged(labelled.score(docs.select("doc_id", "text"), model.scores), held_out)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality; a fifth of the labels is held out from training."""
     docs, held_out = _table(spark, data_dir, "documents"), _remainder(5) == 0
     model = quality.train(*labelled.sample(docs, _table(spark, data_dir, "labels"), "quality", ~held_out))
-    return _judged(labelled.score(docs, model.scores), held_out)
+    return _judged(labelled.score(docs.select("doc_id", "text"), model.scores), held_out)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
