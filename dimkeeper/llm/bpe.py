@@ -130,7 +130,7 @@ def piece_starts(codes: np.ndarray, text_ends: np.ndarray) -> np.ndarray:
 class BytePairEncoder:
     """Encodes pieces by the ranks of their merges and decodes ids."""
 
-    def __init__(self, ranks: dict[bytes, int], cached: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], cached: int = 200_000):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._cached = cached

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dimkeeper.llm.columns import with_column
 
 #: Labelled documents a classifier learns from at most, chosen by a hash of the id.
-MAX_TRAINING_ROWS = 6_000
+MAX_TRAINING_ROWS = 4_000
 
 
 def sample(

@@ -12,12 +12,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dimkeeper.llm.arrays import RollingHash, blocks, code_points, mixed, runs
 
@@ -67,6 +64,12 @@ class _Words:
     def spelled(self, i: int) -> str:
         return "".join(map(chr, self.codes[self.starts[i] : self.ends[i]]))
 
+    def parts(self, size: int) -> Iterator[tuple[slice, "_Words"]]:
+        """The words in groups of ``size``, which bounds the memory of what follows."""
+        for begin in range(0, len(self.starts), size):
+            own = slice(begin, begin + size)
+            yield own, replace(self, starts=self.starts[own], ends=self.ends[own])
+
     def subsequences(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """For every pattern of places: the words it fits in, table slots and weight.
 
@@ -93,8 +96,9 @@ class _Words:
     def weighed(self, table: np.ndarray) -> np.ndarray:
         """Sum of the table's values over each word's subsequences, by the word's norm."""
         total = np.zeros(len(self.starts))
-        for word, slots, weight in self.subsequences():
-            total += np.bincount(word, table[slots], len(total)) * weight
+        for own, part in self.parts(1 << 15):
+            for word, slots, weight in part.subsequences():
+                total[own] += np.bincount(word, table[slots], len(part.starts)) * weight
         return total / self.norms()
 
 
@@ -113,17 +117,18 @@ class _Landmarks:
 
     def kernel(self, words: _Words) -> np.ndarray:
         """The kernel of each word with each landmark."""
-        total = np.zeros((len(words.starts), self.table.shape[1]))
+        total = np.zeros((len(words.starts), self.table.shape[1]), dtype=np.float32)
         row_of = np.full(1 << TABLE_BITS, len(self.slots), dtype=np.int32)
         row_of[self.slots] = np.arange(len(self.slots))
-        for word, slots, weight in words.subsequences():
-            rows = row_of[slots]
-            known = np.flatnonzero(rows < len(self.slots))
-            word, rows = word[known], rows[known]
-            begin = np.flatnonzero(np.diff(word, prepend=-1))
-            if len(begin):
-                total[word[begin]] += np.add.reduceat(self.table[rows], begin, axis=0) * weight
-        return total / words.norms()[:, None]
+        for own, part in words.parts(1 << 11):
+            for word, slots, weight in part.subsequences():
+                rows = row_of[slots]
+                known = np.flatnonzero(rows < len(self.slots))
+                word, rows = word[known], rows[known]
+                begin = np.flatnonzero(np.diff(word, prepend=-1))
+                if len(begin):
+                    total[own][word[begin]] += np.add.reduceat(self.table[rows], begin, axis=0) * np.float32(weight)
+        return total / words.norms()[:, None].astype(np.float32)
 
     def weights(self, share: np.ndarray) -> np.ndarray:
         """The landmarks' weighted sum as one weight per subsequence slot."""
@@ -182,12 +187,12 @@ def _fit_machine(words: list[str], labels: np.ndarray, landmarks: int, rng: np.r
     large = values > 1e-3 * values[-1]
     root = vectors[:, large] / np.sqrt(values[large])
     own = _Words.of(words)
-    features = np.hstack([marks.kernel(own)[own.used] @ root, np.ones((len(words), 1))])
+    features = np.hstack([(marks.kernel(own) @ root.astype(np.float32))[own.used], np.ones((len(words), 1), dtype=np.float32)])
     share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == -1).sum()))
     w = np.zeros(features.shape[1])
     for _ in range(25):  # Newton steps of the L2 machine
         active = labels * (features @ w) < 1
-        weighed = features[active] * share[active, None]
+        weighed = features[active] * share[active, None].astype(np.float32)
         new = np.linalg.solve(features[active].T @ weighed + 1e-5 * np.eye(len(w)), weighed.T @ labels[active])
         if np.allclose(new, w, atol=1e-6):
             break
