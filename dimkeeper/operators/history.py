@@ -115,40 +115,53 @@ def scd2_late_arriving(
 ) -> DataFrame:
     """Slot late observations into an existing Type 2 history without its log.
 
-    Only keys with late rows are rebuilt.  Their stored versions become events
-    at their ``valid_from``; a version that ends without a successor starting at
-    its ``valid_to`` becomes a delete at ``valid_to`` (a soft-delete gap is
-    kept).  Late rows are events too and win over a stored version at the same
-    instant.  Versions that survive keep their surrogate key and load stamp by
-    (key, valid_from); new ones get new keys and ``as_of``.  Without the full log
-    a late row lasts until the next stored boundary."""
+    Every stored version stays, with its surrogate key and load stamp.  A late row
+    that repeats the state before it adds nothing; one that equals the version
+    after it moves that version's start back; any other becomes a version of its
+    own, up to the next version or the soft delete that follows it, with a new key
+    and ``as_of``.  The version it falls into ends there; all other windows and
+    flags stay as stored, defective ones too.  At the instant of a stored version
+    the stored one counts.  Without the full log a late row lasts until the next
+    stored boundary."""
     from dimkeeper.operators.keys import assign_surrogate_keys, max_key
 
-    keys = list(spec.keys)
+    keys, h = list(spec.keys), spec.hash_col or "hashdiff"
+    vf, vt = spec.valid_from, spec.valid_to
     obs = latest_observation(late, spec, time_col, seq_col)
     touched = obs.select(*keys).distinct()
     old = dim.join(touched, keys, "left_semi")
-    old_n = with_neighbours(old, keys, [spec.valid_from, spec.surrogate_key], [spec.valid_from], next="_n")
-    gap = F.col(spec.valid_to).isNotNull() & (
-        F.col("_n").isNull() | (F.col("_n." + spec.valid_from) != F.col(spec.valid_to))
+
+    # Events per key in order of time: a soft delete (0), a stored version (1), a late row (2).
+    at, digest = F.col(time_col), hashdiff(spec.tracked)
+    following = with_neighbours(old, keys, [vf, spec.surrogate_key], [vf], next="_n")
+    gap = (F.col(vt) > F.col(vf)) & (F.col("_n").isNull() | (F.col(vt) < F.col("_n." + vf)))
+    deletes = following.where(gap).select(*keys, F.col(vt).alias(time_col), F.lit(0).alias("_kind"))
+    stored = old.withColumns({time_col: F.col(vf), "_kind": F.lit(1), "_digest": digest})
+    added = (
+        obs.select(*keys, time_col, *spec.tracked).join(stored.select(*keys, time_col), keys + [time_col], "left_anti")
+        .withColumns({"_kind": F.lit(2), "_digest": digest})
+    )
+    events = stored.unionByName(added, allowMissingColumns=True).unionByName(deletes, allowMissingColumns=True)
+    order, values = [time_col, "_kind", spec.surrogate_key], [time_col, "_kind", "_digest"]
+    events = with_neighbours(events, keys, order, values, prev="_p")
+    repeat = (F.col("_kind") == 2) & F.coalesce((F.col("_p._kind") > 0) & (F.col("_p._digest") == F.col("_digest")), F.lit(False))
+    events = with_neighbours(events.where(~repeat).drop("_p"), keys, order, values, prev="_p", next="_n")
+    same_as = lambda side, kind: F.coalesce(
+        (F.col(f"{side}._kind") == kind) & (F.col(f"{side}._digest") == F.col("_digest")), F.lit(False)
     )
-    value_ev = old.select(*keys, F.col(spec.valid_from).alias(time_col), *spec.tracked,
-                          F.lit(False).alias("_del"), F.lit(1).alias("_prio"))
-    delete_ev = old_n.where(gap).select(*keys, F.col(spec.valid_to).alias(time_col),
-                                        *[F.lit(None).cast("string").alias(c) for c in spec.tracked],
-                                        F.lit(True).alias("_del"), F.lit(0).alias("_prio"))
-    late_ev = obs.select(*keys, time_col, *spec.tracked, F.lit(False).alias("_del"), F.lit(2).alias("_prio"))
-    ev = value_ev.unionByName(delete_ev).unionByName(late_ev)
-    ev = dedup_latest(ev, keys + [time_col], [F.col("_prio").desc()])
-    rebuilt = versions_from_events(ev, spec, time_col, delete_col="_del")
-    carried = old.select(*keys, spec.valid_from, spec.surrogate_key, spec.created_col)
-    rebuilt = rebuilt.join(carried, keys + [spec.valid_from], "left")
-    fresh = rebuilt.where(F.col(spec.surrogate_key).isNull()).drop(spec.surrogate_key)
-    fresh = assign_surrogate_keys(fresh, spec.surrogate_key, keys + [spec.valid_from], max_key(dim, spec.surrogate_key))
-    fresh = fresh.withColumn(spec.created_col, F.lit(as_of).cast("timestamp_ntz"))
-    out = rebuilt.where(F.col(spec.surrogate_key).isNotNull()).unionByName(fresh)
+    cut = F.coalesce(F.col("_n._kind") == 2, F.lit(False)) & (F.col(vt).isNull() | (F.col(vt) > F.col("_n." + time_col)))
+    kept = events.where("_kind = 1").withColumns({
+        vf: F.when(same_as("_p", 2), F.col("_p." + time_col)).otherwise(F.col(vf)),
+        vt: F.when(cut, F.col("_n." + time_col)).otherwise(F.col(vt)),
+        spec.current_flag: F.col(spec.current_flag) & ~cut,
+    })
+    fresh = events.where((F.col("_kind") == 2) & ~same_as("_n", 1)).withColumns({
+        vf: at, vt: F.col("_n." + time_col), h: F.col("_digest"), spec.current_flag: F.col("_n").isNull(),
+        spec.created_col: F.lit(as_of).cast("timestamp_ntz"),
+    }).select(*[c for c in dim.columns if c != spec.surrogate_key])
+    fresh = assign_surrogate_keys(fresh, spec.surrogate_key, keys + [vf], max_key(dim, spec.surrogate_key))
     untouched = dim.join(touched, keys, "left_anti").select(*dim.columns)
-    return untouched.unionByName(out.select(*dim.columns))
+    return untouched.unionByName(kept.select(*dim.columns)).unionByName(fresh.select(*dim.columns))
 
 
 def compact_versions(

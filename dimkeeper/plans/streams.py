@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from dimkeeper.plans.common import table
 from dimkeeper.sources.io import read_source
 from dimkeeper.sources.schemas import CUSTOMER_OBSERVATIONS, CUSTOMER_STREAM, DIM_SCD2_MODEL
-from dimkeeper.sources.storage import new_location
+from dimkeeper.sources.storage import is_folder, new_location
 from dimkeeper.streaming import feeds
 from dimkeeper.streaming.state import BatchState
 
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """The table as a file stream, whether it is a folder of part files or one file."""
+    path = f"{data_dir}/{name}.parquet"
+    if is_folder(spark, path):
+        return feeds.read_stream(spark, path, schema)
     return feeds.read_stream(spark, data_dir, schema, f"{name}.parquet")
 
 

@@ -33,3 +33,10 @@ def workspace(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the workspace for one written state."""
     return f"{workspace(spark)}/dimkeeper/{name}-{uuid.uuid4().hex}"
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whichever file system it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(where).isDirectory()

@@ -224,3 +224,37 @@ def test_daily_jobs_start_from_an_empty_dimension_when_none_exists(spark, tmp_pa
 
     empty_dim = dimension(spark, str(tmp_path), "dim_customer_scd2")
     assert empty_dim.count() == 0 and empty_dim.schema == DIM_SCD2
+
+
+def test_late_rows_leave_defective_windows_and_keys_alone(spark):
+    from dimkeeper.operators.history import scd2_late_arriving
+
+    d = lambda n: datetime(2024, 1, n)
+    h = lambda c: hashlib.md5(f"e|{c}|free|active".encode()).hexdigest()
+    row = lambda key, who, city, start, end, flag: (key, who, "e", city, "free", "active", h(city), start, end, flag, d(1))
+    stored = [
+        row(1, 1, "A", d(1), d(9), False), row(2, 1, "B", d(5), None, True),  # overlaps its successor
+        row(3, 2, "A", d(4), d(2), False),  # inverted and closed
+        row(4, 3, "A", d(1), d(5), False), row(5, 3, "A", d(5), None, True),  # repeats its predecessor
+        row(6, 4, "A", d(1), d(4), False), row(7, 4, "B", d(8), None, False),  # gap; flag disagrees
+        row(8, 5, "A", d(1), d(5), False), row(9, 5, "B", d(5), None, True),
+    ]
+    dim = spark.createDataFrame(stored, DIM_SCD2)
+    late = _obs(spark, [(1, d(2), d(9), "A"), (2, d(3), d(9), "C"), (3, d(3), d(9), "A"), (4, d(2), d(9), "C"), (5, d(3), d(9), "B")])
+    out = {r.customer_key: r for r in scd2_late_arriving(dim, late, CUSTOMER_SCD2, d(10)).collect()}
+    for key in (1, 2, 3, 4, 5, 7):
+        assert tuple(out[key]) == stored[key - 1]
+    assert (out[6].valid_to, out[8].valid_to, out[9].valid_from, out[9].is_current) == (d(2), d(3), d(3), True)
+    new = sorted((r.customer_id, r.city, r.valid_from, r.valid_to, r.is_current) for k, r in out.items() if k > 9)
+    assert new == [(2, "C", d(3), d(4), False), (4, "C", d(2), d(4), False)]
+
+
+def test_late_rows_keep_every_stored_key_and_current_version(spark, sf_small):
+    from dimkeeper.plans.common import table
+    from dimkeeper.plans.observations import scd2_late_arriving
+
+    dim, out = table(spark, sf_small, "dim_customer_scd2"), scd2_late_arriving(spark, sf_small)
+    before, after = ({r.customer_key: r for r in frame.collect()} for frame in (dim, out))
+    assert set(before) <= set(after) and len(after) == out.count()
+    current = lambda rows: {r.customer_id for r in rows.values() if r.is_current}
+    assert current(before) == current(after)

@@ -111,3 +111,14 @@ def test_observation_stream_equals_backfill_with_late_rows(spark, tmp_path):
     final = feeds.stream_upsert(stream(), state, feeds.rebuild_from_observations, ck)
     want = scd2_backfill(obs, DimSpec(surrogate_key=None, created_col=None))
     assert Counter(final.collect()) == Counter(want.select(*final.columns).collect())
+
+
+def test_streams_read_files_and_folders_alike(spark, sf_small, tmp_path):
+    from dimkeeper.plans import streams
+
+    names = ("customer_stream", "customer_observations", "dim_customer_current")
+    for name in names:
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.scd4_stream_history, streams.stream_apply_to_current, streams.scd2_from_change_stream, streams.scd2_stream_from_observations):
+        one, many = (job(spark, where).drop("customer_key").collect() for where in (sf_small, str(tmp_path)))
+        assert one and sorted(map(str, one)) == sorted(map(str, many))
