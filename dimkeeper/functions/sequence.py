@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BK = "_seq_bucket"
+_SLICE = "_seq_slice"
 
 
 def with_neighbours(
@@ -48,7 +48,7 @@ def with_neighbours(
     key.
 
     ``bucket``: a Column that is monotone in ``order`` (default: the calendar
-    day of ``order[0]``); ``False`` uses one plain window per key.
+    week of ``order[0]``); ``False`` uses one plain window per key.
     """
     keys, order, values = list(keys), list(order), list(values)
     row = F.struct(*[F.col(c) for c in values])
@@ -67,9 +67,11 @@ def with_neighbours(
             out = out.withColumn(name, F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         return out
 
-    bcol = F.to_date(F.col(order[0])) if bucket is True else bucket
-    d = df.withColumn(_BK, bcol)
-    w = Window.partitionBy(*keys, _BK).orderBy(*ordering)
+    bcol = F.to_date(F.date_trunc("week", F.col(order[0]))) if bucket is True else bucket
+    # Structs compare NULL fields as equal, so one plain key column serves the
+    # window, the summary and the join, and the rows are shuffled once.
+    d = df.withColumn(_SLICE, F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)], bcol.alias("slice")))
+    w = Window.partitionBy(_SLICE).orderBy(*ordering)
     d = d.withColumn("_seq_p", F.lag(row).over(w)).withColumn("_seq_n", F.lead(row).over(w))
     if position:
         d = d.withColumn("_seq_r", F.row_number().over(w))
@@ -79,16 +81,15 @@ def with_neighbours(
         d = d.withColumn(f"_seq_s{i}", F.sum(col).over(upto))
 
     okey = F.struct(*[F.col(c) for c in order])
-    summary = d.groupBy(*keys, _BK).agg(
+    summary = d.groupBy(_SLICE).agg(
         F.min_by(row, okey).alias("_seq_first"),
         F.max_by(row, okey).alias("_seq_last"),
         F.count(F.lit(1)).alias("_seq_cnt"),
         *[F.sum(col).alias(f"_seq_t{i}") for i, col in enumerate(running.values())],
     )
-    ws = Window.partitionBy(*keys).orderBy(F.col(_BK).asc())
+    ws = Window.partitionBy(*[F.col(f"{_SLICE}.k{i}") for i in range(len(keys))]).orderBy(F.col(f"{_SLICE}.slice").asc())
     summary = summary.select(
-        *keys,
-        _BK,
+        _SLICE,
         F.lag("_seq_last").over(ws).alias("_seq_bp"),
         F.lead("_seq_first").over(ws).alias("_seq_bn"),
         F.coalesce(
@@ -99,14 +100,7 @@ def with_neighbours(
             for i in range(len(running))
         ],
     )
-    # NULL-safe on the key columns, so a NULL key part keeps its summary.
-    summary = summary.select(*[F.col(c).alias(f"_seq_k_{c}") for c in keys + [_BK]],
-                             *[c for c in summary.columns if c not in keys + [_BK]])
-    cond = None
-    for c in keys + [_BK]:
-        term = F.col(c).eqNullSafe(F.col(f"_seq_k_{c}"))
-        cond = term if cond is None else cond & term
-    d = d.join(summary, cond, "left")
+    d = d.join(summary, _SLICE, "left")
     sel = [F.col(c) for c in df.columns]
     if prev:
         sel.append(F.coalesce(F.col("_seq_p"), F.col("_seq_bp")).alias(prev))

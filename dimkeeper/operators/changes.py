@@ -78,16 +78,17 @@ def missing_keys(
 ) -> DataFrame:
     """Current rows whose key is absent from the source.
 
-    With ``batch_col``, every batch (extract) of ``src`` is checked: the current
-    rows are paired with each batch value (``batches``, a short list such as the
-    days of extracts) and anti-joined on (batch, key).  NULL keys are rejected
-    upstream, so ``left_anti`` matches ``NOT IN`` here."""
+    With ``batch_col``, every batch (extract) of ``src`` is checked, and a row
+    comes out once per batch without its key.  Each key's batches are collected
+    (``batches`` is a short list, such as the days of extracts) and only the
+    missing ones become rows.  NULL keys are rejected upstream, so ``left_anti``
+    matches ``NOT IN`` here."""
     cur = current_rows(dim, spec)
     if batch_col is None:
         return cur.join(src.select(*spec.keys), list(spec.keys), "left_anti")
     if batches is None:
         batches = [r[0] for r in src.select(batch_col).distinct().collect()]
-    lit_batches = F.array(*[F.lit(b).cast(src.schema[batch_col].dataType) for b in batches])
-    paired = cur.withColumn(batch_col, F.explode(lit_batches))
-    present = src.select(batch_col, *spec.keys).distinct()
-    return paired.join(present, [batch_col, *spec.keys], "left_anti")
+    every = F.array(*[F.lit(b).cast(src.schema[batch_col].dataType) for b in batches])
+    seen = src.groupBy(*spec.keys).agg(F.collect_set(batch_col).alias("_seen"))
+    missing = F.array_except(every, F.coalesce(F.col("_seen"), F.array_except(every, every)))
+    return cur.join(seen, list(spec.keys), "left").withColumn(batch_col, F.explode(missing)).drop("_seen")

@@ -125,3 +125,17 @@ def check_history_retries(history: DataFrame, key_col: str = "history_key") -> D
     cols = [c for c in history.columns if c != key_col]
     g = history.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"), F.min(key_col).alias(f"first_{key_col}"))
     return g.where(F.col("copies") > 1)
+
+
+class EmptyExtract(ValueError):
+    """A full extract arrived without rows."""
+
+
+def require_rows(extract: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """The extract itself, or an ``EmptyExtract`` error if it has no rows.
+
+    A load that closes missing keys would close every key after a failed export;
+    ``allow_empty`` declares an empty extract intended."""
+    if not allow_empty and extract.isEmpty():
+        raise EmptyExtract("the extract has no rows; pass allow_empty=True if every key is meant to close")
+    return extract

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dimkeeper.operators import scd2 as t2
-from dimkeeper.operators.checks import check_idempotent
+from dimkeeper.operators.checks import check_idempotent, require_rows
 from dimkeeper.operators.keyed import keyed_merge, log_old_values
 from dimkeeper.operators.reads import valid_at
 from dimkeeper.plans.common import (
@@ -102,13 +102,15 @@ def _store_start(name: str, load_existing):
     return start
 
 
-def _store_step(merge):
+def _store_step(merge, closes: bool = True):
     """One load against a ``VersionStore``: only current rows are joined with
     the extract; the newly closed and the current rows are written as the
     load's run, and closed history is never rewritten or rescanned (the key
-    floor is carried from run to run)."""
-    def step(state, src, t):
+    floor is carried from run to run).  A load that ``closes`` missing keys
+    refuses an extract without rows before it writes anything."""
+    def step(state, src, t, allow_empty=False):
         store, last, floor = state
+        src = require_rows(src, allow_empty or not closes)
         run_id = t.isoformat()
         store.write_run(run_id, merge(store.current(last), src, t, floor))
         return store, run_id, _next_floor(store, run_id, floor)
@@ -142,7 +144,7 @@ JOBS: dict[str, DailyJob] = {
         "scd2_two_pass_daily_load",
         _store_start("scd2-two-pass", lambda spark, d: dimension(spark, d, "dim_customer_scd2")),
         _store_step(lambda cur, src, t, floor: t2.version_merge(
-            cur, src, CUSTOMER_SCD2, t, mode="two_pass", deletes="ignore", keep_closed=False, key_floor=floor)),
+            cur, src, CUSTOMER_SCD2, t, mode="two_pass", deletes="ignore", keep_closed=False, key_floor=floor), closes=False),
         _store_output,
     ),
     "scd2_incremental_model": DailyJob(

@@ -48,6 +48,10 @@ class VersionStore:
         d = self._all().where((F.col(RUN) == run_id) & F.col(self.flag))
         return d.select(*self.schema.fieldNames())
 
+    def run(self, run_id: str) -> DataFrame:
+        """The rows that ``run_id`` wrote: those it closed and all current ones."""
+        return self._all().where(F.col(RUN) == run_id).select(*self.schema.fieldNames())
+
     def closed(self, run_id: str) -> DataFrame:
         """Every version closed by ``run_id`` or earlier."""
         d = self._all().where((F.col(RUN) <= run_id) & ~F.col(self.flag))
