@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.llm.arrays import code_points
+from dimkeeper.llm.arrays import RollingHash, code_points
 from dimkeeper.llm.columns import with_column
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -35,6 +35,11 @@ CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, LEAD_SPACE, ONE_MORE, TWO_MO
 #: LONG are apostrophes before a one-letter or two-letter English ending.
 LETTER, NUMBER, OTHER, SPACE, LAST, LEAD, SHORT, LONG, END = range(9)
 
+#: Pieces of more bytes are merged one by one with a heap.
+LONG_PIECE = 64
+NO_PART, NO_MERGE = -1, 1 << 40
+_ID_BITS = 31
+
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
@@ -134,29 +139,58 @@ class BytePairEncoder:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._cached = cached
-        self._cache: dict[str, tuple[int, ...]] = _Pieces(self)
-
-    def merge(self, data: bytes) -> tuple[int, ...]:
-        """Ids of one piece: the pair of lowest rank merges first, the leftmost of equals."""
-        rank = self.ranks.get(data)
-        if rank is not None:
-            return (rank,)
-        return self._merge_long(data) if len(data) > 400 else self._merge_short(data)
+        self._cache: dict[str, tuple[int, ...]] = {}
+        self._pairs, self._merged = _merges(ranks)
+        self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self._byte_pairs = self._rank_of(self._bytes[:, None], self._bytes[None, :])
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each two neighbours make, ``NO_MERGE`` if none."""
+        wanted = left << _ID_BITS | right
+        at = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[at] == wanted, self._merged[at], NO_MERGE)
+
+    def merge(self, pieces: Sequence[bytes]) -> list[tuple[int, ...]]:
+        """Ids of each piece: the pair of lowest rank merges first, the leftmost of equals."""
+        ids = [(rank,) if (rank := self.ranks.get(piece)) is not None else () for piece in pieces]
+        sizes = np.array([0 if found else len(piece) for found, piece in zip(ids, pieces)])
+        for least, most in ((1, 12), (13, 24), (25, LONG_PIECE)):
+            chosen = np.flatnonzero((sizes >= least) & (sizes <= most)).tolist()
+            for i, found in zip(chosen, self._merge_short([pieces[i] for i in chosen], most)):
+                ids[i] = found
+        for i in np.flatnonzero(sizes > LONG_PIECE).tolist():
+            ids[i] = self._merge_long(pieces[i])
+        return ids
 
-    def _merge_short(self, data: bytes) -> tuple[int, ...]:
-        none = 1 << 40
-        get = self.ranks.get
-        parts = [data[i : i + 1] for i in range(len(data))]
-        pairs = [get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while pairs and (low := min(pairs)) < none:
-            i = pairs.index(low)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = get(parts[i - 1] + parts[i], none)
-            if i < len(pairs):
-                pairs[i] = get(parts[i] + parts[i + 1], none)
-        return tuple(map(self.ranks.__getitem__, parts))
+    def _merge_short(self, pieces: list[bytes], width: int) -> Iterator[tuple[int, ...]]:
+        """Merges one pair of every piece at a time; each piece is a row of parts."""
+        if not pieces:
+            return iter(())
+        sizes = np.array([len(piece) for piece in pieces])
+        data = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), dtype=np.uint8).reshape(-1, width)
+        columns = np.arange(width)
+        parts = np.where(columns < sizes[:, None], self._bytes[data], NO_PART)
+        ranks = np.full_like(parts, NO_MERGE)  # of each part with the next
+        ranks[:, :-1] = np.where(columns[1:] < sizes[:, None], self._byte_pairs[data[:, :-1], data[:, 1:]], NO_MERGE)
+        merged, rows = np.full_like(parts, NO_PART), np.arange(len(pieces))
+        while len(rows):
+            each = np.arange(len(rows))
+            at = ranks.argmin(axis=1)
+            low = ranks[each, at]
+            going = low != NO_MERGE
+            merged[rows[~going], :width] = parts[~going]
+            rows, at, low, each = rows[going], at[going], low[going], each[: going.sum()]
+            keep = columns[:width] != at[:, None] + 1  # the right one of the pair goes
+            width -= 1
+            parts, ranks = (table[going][keep].reshape(len(rows), width) for table in (parts, ranks))
+            parts[each, at] = low
+            after = np.where(at + 1 < width, parts[each, np.minimum(at + 1, width - 1)], NO_PART)
+            ranks[each, at] = self._rank_of(low, after)
+            inner = at > 0
+            each, at, low = each[inner], at[inner], low[inner]
+            ranks[each, at - 1] = self._rank_of(parts[each, at - 1], low)
+        counts = (merged != NO_PART).sum(axis=1).tolist()
+        return (tuple(row[:n]) for row, n in zip(merged.tolist(), counts))
 
     def _merge_long(self, data: bytes) -> tuple[int, ...]:
         """The same with a heap and linked parts, for pieces of any length."""
@@ -179,30 +213,53 @@ class BytePairEncoder:
                 heapq.heappush(heap, (r, left, end))
         return tuple(self.ranks[data[i : ends[i]]] for i in range(n) if ends[i])
 
-    def encode(self, texts: Sequence[str]) -> Iterator[tuple[list[int], np.ndarray]]:
-        """Ids of each text, and the offsets in code points at which its pieces start."""
+    def encode(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of each text, and the offsets in code points at which its pieces start.
+
+        Equal pieces of these texts are told by 64-bit hashes and looked up once."""
         codes, begins = code_points(texts)
         ends = np.append(begins[1:], len(codes)) - 1
         starts = piece_starts(codes, ends)
-        joined = "\n".join(texts)
-        for begin, first, last in zip(begins, np.searchsorted(starts, begins), np.searchsorted(starts, ends)):
-            cuts = starts[first : last + 1].tolist()
-            pieces = [joined[a:b] for a, b in zip(cuts, cuts[1:])]
-            if len(self._cache) > self._cached:
-                self._cache.clear()
-            yield list(chain.from_iterable(map(self._cache.__getitem__, pieces))), starts[first:last] - begin
+        cuts = np.append(starts, len(codes))
+        _, example, which = np.unique(
+            RollingHash(codes).slices(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True
+        )
+        found = self._ids_of("\n".join(texts) + "\n", cuts[example].tolist(), cuts[example + 1].tolist())
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        table = np.fromiter(chain.from_iterable(found), dtype=np.int32, count=sizes.sum())
+
+        first, last = np.searchsorted(starts, begins), np.searchsorted(starts, ends)
+        counts = sizes[which]
+        counts[last] = 0  # the line feeds between texts
+        until = np.cumsum(counts)
+        ids = table[np.arange(until[-1]) + np.repeat((np.cumsum(sizes) - sizes)[which] - until + counts, counts)]
+        until = np.append(0, until)
+        for begin, i, j in zip(begins, first, last):
+            yield ids[until[i] : until[j]], starts[i:j] - begin
+
+    def _ids_of(self, text: str, starts: list[int], ends: list[int]) -> list[tuple[int, ...]]:
+        """Ids of different pieces of the text, kept for later texts."""
+        pieces = [text[a:b] for a, b in zip(starts, ends)]
+        if len(self._cache) > self._cached:
+            self._cache.clear()
+        new = [piece for piece in pieces if piece not in self._cache]
+        self._cache.update(zip(new, self.merge([piece.encode("utf-8", "surrogatepass") for piece in new])))
+        return [self._cache[piece] for piece in pieces]
 
     def decode(self, ids: Sequence[int]) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-class _Pieces(dict):
-    def __init__(self, encoder: BytePairEncoder):
-        self._encoder = encoder
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = self._encoder.merge(piece.encode("utf-8", "surrogatepass"))
-        return ids
+def _merges(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Every two tokens that make a third, as sorted numbers, and the rank of that."""
+    found = sorted(
+        (left << _ID_BITS | right, rank)
+        for token, rank in ranks.items()
+        for i in range(1, len(token))
+        if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None
+    )
+    pairs, merged = np.array([*found, (np.iinfo(np.int64).max, NO_MERGE)], dtype=np.int64).T.copy()
+    return pairs, merged
 
 
 def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> dict[bytes, int]:
@@ -239,7 +296,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", int
     encoder = _shared_encoder(docs.sparkSession, ranks)
 
     def encoded(texts: list[str]) -> pa.Array:
-        ids = [np.array(found, dtype=np.int32) for found, _ in encoder().encode(texts)]
+        ids = [found for found, _ in encoder().encode(texts)]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
