@@ -196,3 +196,20 @@ def compact_versions(
             for c in out_cols
         ]
     )
+
+
+def repair_versions(dim: DataFrame, spec: DimSpec, into: str = "repaired") -> DataFrame:
+    """Cuts overlapping versions so that each key has at most one at any instant.
+
+    A version ends where the next one of its key starts, if not before; gaps
+    stay.  Its flag and digest are made to agree with its window and values.
+    Column ``into`` is false for the versions set apart, which come as stored:
+    those that were never valid, and those that the next version replaces at once."""
+    vf, vt, h = spec.valid_from, spec.valid_to, spec.hash_col or "hashdiff"
+    never = F.coalesce(F.col(vt) <= F.col(vf), F.lit(False))
+    ordered = with_neighbours(dim.where(~never), list(spec.keys), [vf, spec.surrogate_key], [vf], next="_n")
+    ordered = ordered.withColumn("_end", F.least(vt, F.col("_n." + vf)))  # the earlier one; NULL only if both are
+    kept = F.col("_end").isNull() | (F.col("_end") > F.col(vf))
+    mended = {vt: F.col("_end"), spec.current_flag: F.col("_end").isNull(), h: hashdiff(spec.tracked)}
+    columns = [F.when(kept, mended[c]).otherwise(F.col(c)).alias(c) if c in mended else F.col(c) for c in dim.columns]
+    return ordered.select(*columns, kept.alias(into)).unionByName(dim.where(never).withColumn(into, F.lit(False)))

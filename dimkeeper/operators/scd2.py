@@ -329,6 +329,14 @@ def merge_by_key(
     return kept.unionByName(delta.select(*dim.columns))
 
 
+def require_layout(target: DataFrame, layout: StructType) -> None:
+    """Fails if the target's column names or types differ from ``layout``."""
+    have = [(f.name, f.dataType.simpleString()) for f in target.schema.fields]
+    want = [(f.name, f.dataType.simpleString()) for f in layout.fields]
+    if sorted(have) != sorted(want):
+        raise ValueError(f"schema change: target has {have}, the model has {want}")
+
+
 def scd2_incremental(
     target: DataFrame | None, src: DataFrame, spec: DimSpec, layout: StructType, on_late: str = "ignore"
 ) -> DataFrame:
@@ -337,9 +345,6 @@ def scd2_incremental(
     Fails if the target's column names or types differ from ``layout``."""
     if target is None:
         return scd2_initial_load(src, spec, layout)
-    have = [(f.name, f.dataType.simpleString()) for f in target.schema.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in layout.fields]
-    if sorted(have) != sorted(want):
-        raise ValueError(f"schema change: target has {have}, the model has {want}")
+    require_layout(target, layout)
     delta = scd2_delta(target, src, spec, on_late)
     return merge_by_key(target, delta, list(spec.keys) + [spec.valid_from])

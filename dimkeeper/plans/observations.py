@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.history import rebuild_keys, scd2_backfill, scd2_late_arriving as splice_late
-from dimkeeper.plans.common import materialize, table
+from dimkeeper.operators.scd2 import require_layout
+from dimkeeper.plans.common import SNAP, extract_times, extracts, materialize, stage_extracts, staged_at, table
 from dimkeeper.sources.io import read_source
+from dimkeeper.sources.schemas import DIM_SCD2_MODEL
 from dimkeeper.sources.storage import new_location
-from dimkeeper.spec import CUSTOMER_SCD2, DimSpec
+from dimkeeper.spec import CUSTOMER_ATTRIBUTES, CUSTOMER_SCD2, DimSpec
 
 MODEL = DimSpec(surrogate_key=None, created_col=None)
 ARRIVAL_DAY = "arrival_day"
@@ -88,3 +90,31 @@ def scd2_late_arriving(spark: SparkSession, data_dir: str) -> DataFrame:
     late = obs.join(latest, "customer_id", "inner").where(F.col("observed_at") < F.col("_latest")).drop("_latest")
     as_of = datetime(2024, 6, 11, 0, 0, 0)
     return splice_late(dim, late, CUSTOMER_SCD2, as_of)
+
+
+def splice_extract(history: DataFrame | None, staged: DataFrame, as_of: datetime, before: datetime | None) -> DataFrame:
+    """Event-time history after the extract of ``as_of``, backdated corrections included.
+
+    ``staged`` holds all extracts, one row per customer each, and ``before`` is
+    the time of the one before.  Only customers with a row that is not already
+    in that one are rebuilt, from every extract received; a rerun changes
+    nothing.  For one event time the latest extract counts."""
+    received = staged.where(F.col(SNAP) <= F.lit(as_of).cast("timestamp_ntz"))
+    if history is None:
+        return scd2_backfill(received, MODEL, "updated_at", SNAP)
+    require_layout(history, DIM_SCD2_MODEL)
+    row = ["customer_id", "updated_at", *CUSTOMER_ATTRIBUTES]
+    news = staged_at(staged, as_of).select(row)
+    if before is not None:
+        news = news.subtract(staged_at(staged, before).select(row))
+    return rebuild_keys(history, received, news, MODEL, "updated_at", SNAP)
+
+
+def scd2_event_time_splice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time history kept from daily extracts, late corrections spliced into the past."""
+    snaps = extracts(spark, data_dir)
+    staged, times = stage_extracts(snaps), extract_times(snaps)
+    history = None
+    for before, t in zip([None, *times], times):
+        history = materialize(splice_extract(history, staged, t, before), "spliced")
+    return spark.createDataFrame([], DIM_SCD2_MODEL) if history is None else history

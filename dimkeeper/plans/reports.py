@@ -205,3 +205,46 @@ def daily_plan_mix(dim: DataFrame) -> DataFrame:
 def daily_plan_mix_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per plan at every midnight covered by the Type 2 history."""
     return daily_plan_mix(table(spark, data_dir, "dim_customer_scd2"))
+
+
+def recurring_revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue gained, expanded, reduced and lost between the first midnights of months.
+
+    A customer's revenue is the price of their plan while active.  Versions are
+    laid out only over the month starts that they cover."""
+    dim = table(spark, data_dir, "dim_customer_scd2")
+    prices = table(spark, data_dir, "plan_tiers").select("plan_tier", "monthly_price_cents")
+    month_of = lambda c: F.trunc(F.col(c), "month")
+    starts_month = lambda c: month_of(c).cast("timestamp_ntz") == F.col(c)
+    last = F.add_months(dim.select(F.max(month_of("valid_from"))).scalar(), 1)
+    first_in = F.when(starts_month("valid_from"), month_of("valid_from")).otherwise(F.add_months(month_of("valid_from"), 1))
+    last_in = F.when(starts_month("valid_to"), F.add_months(month_of("valid_to"), -1)).otherwise(month_of("valid_to"))
+    price = F.when(F.col("account_status") == "active", F.col("monthly_price_cents"))
+    covered = (
+        dim.join(prices, "plan_tier", "left")
+        .select("customer_id", "valid_from", "customer_key", F.coalesce(price, F.lit(0)).alias("revenue"),
+                first_in.alias("_first"), F.least(last_in, last).alias("_last"))
+        .where("_first <= _last")
+        .withColumn("at", F.explode(F.expr("sequence(_first, _last, interval 1 month)")))
+    )
+    newest = F.max(F.struct("valid_from", "customer_key", "revenue"))["revenue"]
+    held = covered.groupBy("customer_id", "at").agg(newest.alias("revenue")).where("revenue != 0")
+    # What a customer pays at a month's start opens that month and closes the one before.
+    sides = F.array(
+        F.struct(F.col("at").alias("month"), F.col("revenue").alias("a"), F.lit(0).cast("long").alias("b")),
+        F.struct(F.add_months("at", -1).alias("month"), F.lit(0).cast("long").alias("a"), F.col("revenue").alias("b")),
+    )
+    moved = held.select("customer_id", F.inline(sides)).groupBy("customer_id", "month").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    a, b = F.col("a"), F.col("b")
+    sums = moved.groupBy("month").agg(
+        F.sum(a).alias("opening"),
+        F.sum(F.when(a == 0, b)).alias("gained"),
+        F.sum(F.when((b > a) & (a > 0), b - a)).alias("expanded"),
+        F.sum(F.when((a > b) & (b > 0), a - b)).alias("reduced"),
+        F.sum(F.when(b == 0, a)).alias("lost"),
+        F.sum(b).alias("closing"),
+    )
+    span = dim.agg(F.min(month_of("valid_from")).alias("_from"), F.max(month_of("valid_from")).alias("_to"))
+    months = span.select(F.explode(F.expr("sequence(_from, _to, interval 1 month)")).alias("month"))
+    amounts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("opening", "gained", "expanded", "reduced", "lost", "closing")]
+    return months.join(sums, "month", "left").select(F.date_format("month", "yyyy-MM").alias("month"), *amounts)
