@@ -1,10 +1,17 @@
-"""Repeated lines across documents, up to one differing word.
+"""Repeated lines across documents, up to a share of differing words.
 
 Two lines are one edit apart if leaving out one word from each, or from the
 longer, gives the same words.  So every line sends the hashes of itself and of
 all variants with one word left out, equal hashes meet, and the pairs they name
 are checked word by word.  Only lines that share their first or last half with
 another line send variants: without that, no line is one edit away.
+
+Long lines may differ by more words.  As many edits as ``most_edits`` allows leave
+``SHARED_RUN`` words in a row untouched, so both lines choose one sequence of
+``GRAM`` words in that run, the one with the least hash.  Lines that chose the
+same sequence at a fitting place are compared whole: first with the earliest line
+of each sequence and length, which settles groups of near copies, then, if those
+are too different, with all earlier ones.
 """
 
 from __future__ import annotations
@@ -22,6 +29,15 @@ from dimkeeper.llm.filters import BitTable, bit_table
 from dimkeeper.llm.graph import stored
 
 MIN_WORDS = 5
+SHARED_RUN = 8
+GRAM = 5
+#: The length from which lines may differ by more than one word.
+LONG = 25
+
+
+def most_edits(n_words: int) -> int:
+    """By how many words a line may differ from one of ``n_words``, the longer of the two."""
+    return max(1, (n_words - 5) // 10)
 
 
 class _Lines:
@@ -57,6 +73,25 @@ class _Lines:
             found.append(mixed(self.rolling.slices(self.last - half, self.last) + salt + np.uint64(1)))
         return found
 
+    def spelled(self, at: np.ndarray, joined: str) -> list[str]:
+        """The words of the lines ``at``, cut from the joined texts."""
+        starts, ends = self.words.starts, self.words.ends
+        return [joined[starts[a] : ends[b - 1]] for a, b in zip(self.first[at], self.last[at])]
+
+    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Chosen word sequences of long lines: the line, the place in it and the hash."""
+        at = np.flatnonzero(self.last - self.first >= LONG - most_edits(LONG))
+        sizes = self.last[at] - self.first[at] - SHARED_RUN + 1
+        window = np.arange(sizes.sum()) + np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes)
+        begin = np.arange(max(0, len(self.words.hashes) - GRAM + 1))
+        hashes = self.rolling.slices(begin, begin + GRAM)
+        if not len(window):
+            return at, at, hashes[:0]
+        least = np.argmin([hashes[window + i] for i in range(SHARED_RUN - GRAM + 1)], axis=0)
+        chosen = np.unique(window + least)
+        line = at[np.searchsorted(self.first[at], chosen, side="right") - 1]
+        return line, chosen - self.first[line], hashes[chosen]
+
 
 def _scan(docs: DataFrame, min_words: int) -> DataFrame:
     """Every line that has enough words: where it is, its hash and those of its halves."""
@@ -91,9 +126,7 @@ def _variants(docs: DataFrame, wanted: BitTable, min_words: int) -> DataFrame:
                 if not len(at):
                     continue
                 first, last, hashes = lines.first[at], lines.last[at], lines.hashes[at].view(np.int64)
-                joined = "\n".join(texts[i:j])
-                starts, ends = lines.words.starts, lines.words.ends
-                spelled = [joined[starts[a] : ends[b - 1]] for a, b in zip(first, last)]
+                spelled = lines.spelled(at, "\n".join(texts[i:j]))
                 yield pd.DataFrame({"variant": hashes, "dropped": -1, "hash": hashes, "words": spelled})
                 sizes = last - first
                 own = np.repeat(np.arange(len(at)), sizes)
@@ -153,14 +186,115 @@ def _near_lines(docs: DataFrame, known: DataFrame, min_words: int) -> DataFrame:
     return spelled.where(_confirmed("words", "earlier_words")).select("hash").distinct()
 
 
+def within_edits(a: list[str], b: list[str], most: int) -> bool:
+    """Whether ``most`` words replaced, added or left out turn ``a`` into ``b``.
+
+    For each number of edits, ``reach`` holds how far into ``a`` they get by the
+    shift between the two.
+    """
+    shift = len(b) - len(a)
+    reach = {0: 0}
+    for edits in range(most + 1):
+        for k, i in reach.items():
+            while i < len(a) and i + k < len(b) and a[i] == b[i + k]:
+                i += 1
+            reach[k] = i
+        if reach.get(shift, -1) >= len(a):
+            return True
+        room, found = most - edits - 1, {}
+        for k, i in reach.items():
+            for to, at in ((k, i + 1), (k - 1, i + 1), (k + 1, i)):
+                if abs(shift - to) <= room and at <= len(a) and at + to <= len(b):
+                    found[to] = max(found.get(to, 0), at)
+        reach = found
+    return False
+
+
+@F.pandas_udf(BooleanType())
+def _near(a: pd.Series, b: pd.Series) -> pd.Series:
+    split = ((x.split(), y.split()) for x, y in zip(a, b))
+    return pd.Series([within_edits(x, y, most_edits(max(len(x), len(y)))) for x, y in split], dtype=bool)
+
+
+def _grams(docs: DataFrame, shared: BitTable | None, min_words: int) -> DataFrame:
+    """Chosen word sequences of long lines; given a table of sequences, only those, with place and line length."""
+    known = docs.sparkSession.sparkContext.broadcast(shared)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for i, j in blocks(texts):
+                lines = _Lines(texts[i:j], min_words)
+                line, place, gram = lines.grams()
+                found = {"gram": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64)}
+                if known.value is None:
+                    yield pd.DataFrame(found)
+                    continue
+                found |= {"place": place, "size": (lines.last - lines.first)[line]}
+                yield pd.DataFrame(found)[known.value.has(gram)]
+
+    place = "" if shared is None else ", place int, size int"
+    return docs.select("text").mapInPandas(run, f"gram long, hash long{place}")
+
+
+def _spelled(docs: DataFrame, wanted: BitTable, min_words: int) -> DataFrame:
+    """Wanted lines with their words."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for i, j in blocks(texts):
+                lines = _Lines(texts[i:j], min_words)
+                at = np.flatnonzero(shared.value.has(lines.hashes))
+                at = at[np.unique(lines.hashes[at], return_index=True)[1]]
+                if len(at):
+                    words = lines.spelled(at, "\n".join(texts[i:j]))
+                    yield pd.DataFrame({"hash": lines.hashes[at].view(np.int64), "words": words})
+
+    return docs.select("text").mapInPandas(run, "hash long, words string")
+
+
+def _near_long_lines(docs: DataFrame, known: DataFrame, settled: DataFrame, min_words: int) -> DataFrame:
+    """Long lines (``hash``), not ``settled`` yet, within ``most_edits`` of a line that first occurs earlier."""
+    met = _grams(docs, None, min_words).groupBy("gram").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    met = stored(met.where("low < high").select("gram"), "shared-sequences")
+    sent = _grams(docs, bit_table(met, "gram"), min_words).join(met, "gram", "left_semi")
+    sent = sent.groupBy("gram", "hash", "size").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    sent = stored(sent.join(known.select("hash", "first"), "hash"), "long-lines")
+    most = F.greatest(F.lit(1), F.floor((F.greatest("size", "earlier_size") - 5) / 10))
+    # Words added before the sequence and after it make up the longer length; any further shift costs two edits.
+    longer = F.col("size") - F.col("earlier_size")
+    too_late = F.col("low") - F.col("earlier_high") - F.greatest(longer, F.lit(0))
+    too_early = F.least(longer, F.lit(0)) - F.col("high") + F.col("earlier_low")
+    fits = (F.col("first") > F.col("earlier_first")) & (F.abs(longer) + 2 * F.greatest(too_late, too_early, F.lit(0)) <= most)
+    renamed = {name: f"earlier_{name}" for name in ("hash", "low", "high", "size", "first")}
+
+    def confirmed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        met = later.join(earlier.withColumnsRenamed(renamed).withColumnRenamed("gram", "g"), (F.col("gram") == F.col("g")) & fits)
+        pairs = stored(met.select("hash", "earlier_hash").distinct(), "long-pairs")
+        whole = stored(
+            _spelled(docs, bit_table(pairs.select(F.explode(F.array("hash", "earlier_hash")).alias("hash")), "hash"), min_words)
+            .groupBy("hash").agg(F.first("words").alias("words")),
+            "long-words",
+        )
+        spelled = pairs.join(whole, "hash").join(whole.toDF("earlier_hash", "earlier_words"), "earlier_hash")
+        return stored(spelled.where(_near("words", "earlier_words")).select("hash").distinct(), "near-long-lines")
+
+    open_ = sent.join(settled, "hash", "left_anti")
+    earliest = sent.groupBy("gram", "size").agg(F.min(F.struct("first", "hash", "low", "high")).alias("e")).select("gram", "size", "e.*")
+    near = confirmed(open_, earliest)
+    return near.union(confirmed(open_.join(near, "hash", "left_anti"), sent))
+
+
 def drop_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """Keeps the earliest of equal lines and of lines that differ by one word.
+    """Keeps the earliest of equal lines and of lines that differ by few words.
 
     Lines are ordered by id, then by place in the text; words are separated by
-    white space.  A line goes if it occurred before, or if a line one word edit
-    away first occurs earlier.  Lines of fewer than ``min_words`` words and empty
+    white space.  A line goes if it occurred before, or if a line at most
+    ``most_edits`` word edits away first occurs earlier.  Lines of fewer than ``min_words`` words and empty
     lines always stay.  Returns the input's columns with the text column
     rewritten, and ``dropped_lines``.  A null text stays null; rows equal in id
     and text are copies of one document and are treated alike; a null id comes
@@ -174,7 +308,8 @@ def drop_repeated_lines(
         .agg(F.min(F.struct("id", "row", "line")).alias("first"), F.count("*").alias("n")),
         "distinct-lines",
     )
-    near = _near_lines(chosen, known, min_words).select("hash", F.lit(True).alias("near"))
+    near = stored(_near_lines(chosen, known, min_words), "near-lines")
+    near = near.union(_near_long_lines(chosen, known, near, min_words)).select("hash", F.lit(True).alias("near"))
     judged = known.join(near, "hash", "left").where("near or n > 1").select("hash", F.when(F.isnull("near"), F.col("first")).alias("kept"))
     gone = (
         lines.select("hash", "id", "row", "line").join(stored(judged, "repeated-lines"), "hash")

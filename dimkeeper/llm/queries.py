@@ -73,7 +73,7 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line repeats, up to one word."""
+    """Every document without the lines that an earlier line repeats, up to few words."""
     return lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

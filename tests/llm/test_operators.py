@@ -129,6 +129,34 @@ def test_repeated_lines(spark, vocabulary):
     }
 
 
+def test_long_lines_differ_by_more_words(spark, vocabulary):
+    rng = random.Random(12)
+    base, texts = [prose(rng, vocabulary, n).split() for n in (24, 25, 40, 60, 60, 120, 300)], []
+    for words in base:
+        texts.append(" ".join(words))
+        for edits in (1, 2, 3, 5, 6, 11, 12, 29, 30):
+            own = list(words)
+            for at in sorted(rng.sample(range(len(words)), min(edits, len(words))), reverse=True):
+                own[at : at + rng.randrange(2)] = [f"new{len(texts)}"] * rng.randrange(2)
+            texts.append(" ".join(own))
+    texts.append(f"{' '.join(base[3][:30])} {prose(rng, vocabulary, 30)}")
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    split = [t.split() for t in texts]
+    near = lambda a, b: distance(a, b) <= max(1, (max(len(a), len(b)) - 5) // 10)
+    expected = {i: int(any(near(a, b) for b in split[:i])) for i, a in enumerate(split)}
+    assert len(texts) > sum(expected.values()) > 30
+    found = {r.doc_id: r.dropped_lines for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {**expected, None: 0}
+
+
 def test_one_word_edits():
     for a, b, near in (("a b c", "a x c", 1), ("a b", "a b c", 1), ("b c", "a b c", 1), ("a b", "b a", 0), ("a", "a b c", 0), ("a b", "a b", 1)):
         assert lines.within_one_edit(a.split(), b.split()) == bool(near)
