@@ -2,7 +2,7 @@
 
 Pages of one host are merged into a tree of element paths.  A node's importance
 is the entropy of its content and of its children's layout over the host's
-pages: what every page repeats has next to none.  Elements that are menus,
+different pages, copies counting once: what every page repeats has next to none.  Elements that are menus,
 headers, adverts and the like by their tag, role or class go in any case.
 """
 
@@ -146,7 +146,8 @@ def _importance(pages: DataFrame) -> DataFrame:
             rows = [(*key, n) for key, n in found.items()]
             yield pd.DataFrame(rows, columns=["host", "path", "kind", "value", "n"])
 
-    seen = pages.select("host", "html").mapInPandas(run, "host string, path string, kind string, value long, n long")
+    different = pages.select("host", "html", F.xxhash64("html").alias("page")).dropDuplicates(["host", "page"])
+    seen = different.select("host", "html").mapInPandas(run, "host string, path string, kind string, value long, n long")
     values = seen.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
     kinds = values.groupBy("host", "path", "kind").agg(
@@ -179,7 +180,7 @@ def extract_main_text(
 
     Returns the id and url columns and ``text``, empty if a page has none; null
     or empty html has none.  Branches below ``least_importance`` go if their host
-    has them on ``least_pages`` pages or more.  Pages without a host share one
+    has them on ``least_pages`` different pages or more.  Pages without a host share one
     style tree.  Repeated and null ids give one row each.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1))

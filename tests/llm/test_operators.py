@@ -190,6 +190,13 @@ def test_main_text(spark):
     assert found == {**{i: f"Text number {i}" for i in range(30)}, 30: "", 31: "", None: "plain <text>", 32: "Same on all"}
 
 
+def test_copies_leave_main_text(spark):
+    page = lambda i: f"<div class=xa>Same on all</div><div class=xb><p>Text number {i}</p></div>"
+    rows = [(i, "http://a.example", page(max(0, i - 84))) for i in range(100)]
+    found = html.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text number {max(0, i - 84)}" for i in range(100)}
+
+
 # Insults and credentials below are made up for the test.
 def test_toxicity_learns_gapped_words(vocabulary):
     rng = random.Random(8)
