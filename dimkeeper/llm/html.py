@@ -3,7 +3,8 @@
 Pages of one host are merged into a tree of element paths.  A node's importance
 is the entropy of its content and of its children's layout over the host's
 different pages, copies counting once: what every page repeats has next to none.  Elements that are menus,
-headers, adverts and the like by their tag, role or class go in any case.
+headers, adverts and the like by their tag or role go in any case, those by their
+class or id unless they hold the page's own article.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ OUTSIDE = set(
     "template textarea title".split()
 )
 OUTSIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words of a class or id that name such elements.
+#: Classes and ids that name such elements.
 OUTSIDE_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices notification popup promo promoted "
@@ -47,10 +48,11 @@ GAMMA = 0.9
 
 
 class _Element:
-    __slots__ = ("tag", "path", "outside", "main", "begin", "layout")
+    __slots__ = ("tag", "path", "outside", "main", "begin", "layout", "named", "before", "first_node")
 
     def __init__(self, tag: str, path: str, outside: bool, main: bool, begin: int):
         self.tag, self.path, self.outside, self.main, self.begin, self.layout = tag, path, outside, main, begin, []
+        self.named, self.before, self.first_node = False, None, 0
 
 
 class _Page(HTMLParser):
@@ -66,6 +68,7 @@ class _Page(HTMLParser):
         self.nodes: list[tuple[str, int, int]] = []
         self._open = [_Element("", "", False, False, 0)]
         self._text: list[str] = []
+        self._own_article = "main" if re.search(r"<main[\s/>]", html, re.IGNORECASE) else "article"
         self.feed(html)
         self.close()
         while len(self._open) > 1:
@@ -83,12 +86,29 @@ class _Page(HTMLParser):
         if last.tag not in INLINE:
             self._end_block()
         self._open.pop()
+        if last.before is not None:
+            self._end_named(last)
         if last.tag not in INLINE and not last.outside and len(self.blocks) > last.begin:
             content = 0
             for text, _, _ in self.blocks[last.begin :]:
                 content = crc32(text.encode("utf-8", "surrogatepass"), content)
             self.nodes.append((last.path, content, crc32(" ".join(last.layout).encode())))
 
+    def _end_named(self, last: _Element) -> None:
+        """Drops what an element named like a menu holds, or puts it after the text before it."""
+        if last.named:
+            del self.blocks[last.begin :], self.nodes[last.first_node :]
+            self._text = last.before
+        elif len(self.blocks) == last.begin:
+            self._text = last.before + self._text
+        else:
+            inside, after = self.blocks[last.begin :], self._text
+            del self.blocks[last.begin :]
+            self._text = last.before
+            self._end_block()
+            self.blocks += inside
+            self._text = after
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         ends, within = _ENDS.get(tag, ((), ()))
         for i in range(len(self._open) - 1, 0, -1) if ends else ():
@@ -115,11 +135,18 @@ class _Page(HTMLParser):
             or tag in OUTSIDE
             or "hidden" in own
             or (own.get("role") or "").lower() in OUTSIDE_ROLES
-            or tag not in ("html", "body") and not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
         )
         step = tag + "".join(f".{name}" for name in re.sub(r"[0-9]+", "#", names).split())
         parent.layout.append(step)
-        self._open.append(_Element(tag, f"{parent.path}/{step}", outside, parent.main or tag in MAIN, len(self.blocks)))
+        new = _Element(tag, f"{parent.path}/{step}", outside, parent.main or tag in MAIN, len(self.blocks))
+        self._open.append(new)
+        if not outside and tag not in ("html", "body") and not OUTSIDE_NAMES.isdisjoint(names.lower().split()):
+            new.named, new.before, new.first_node = True, self._text, len(self.nodes)
+            self._text = []
+        if tag == self._own_article and not outside:
+            self._own_article = ""
+            for element in self._open:
+                element.named = False
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self._open) - 1, 0, -1):

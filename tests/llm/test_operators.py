@@ -190,6 +190,16 @@ def test_main_text(spark):
     assert found == {**{i: f"Text number {i}" for i in range(30)}, 30: "", 31: "", None: "plain <text>", 32: "Same on all"}
 
 
+def test_names_keep_the_article():
+    story = "<article><p>Story</p></article>"
+    for name in ("has-sidebar", "elementor-widget-container", "widget", "x sidebar"):
+        assert html.main_text(f'<div class="{name}">{story}</div>') == "Story"
+    assert html.main_text(f"{story}<div class=comments><article>Reader</article></div>") == "Story"
+    assert html.main_text(f"<div class=related><article>Teaser</article></div><main>{story}</main>") == "Story"
+    assert html.main_text("<div>One <span class=ad>buy<div>now</div></span>two</div><div id=menu>Home</div>") == "One two"
+    assert html.main_text(f"One <span class=ad>two{story}three</span> four").startswith("Story")
+
+
 def test_copies_leave_main_text(spark):
     page = lambda i: f"<div class=xa>Same on all</div><div class=xb><p>Text number {i}</p></div>"
     rows = [(i, "http://a.example", page(max(0, i - 84))) for i in range(100)]
