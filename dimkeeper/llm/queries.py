@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.llm import bpe, decontaminate, html, labelled, lines, pii, quality, secrets, simhash, toxicity, vectors
+from dimkeeper.llm import (
+    bpe, decontaminate, html, labelled, lines, pii, quality, search, secrets, simhash, toxicity, vectors,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +118,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts per kind and all spans."""
     docs = _table(spark, data_dir, "documents")
     return _span_digest(secrets.find_secrets(docs, secrets.learn_tagger(docs)), list(secrets.CORE_KINDS))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for the terms of each benchmark item."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
