@@ -27,6 +27,8 @@ LANES = 128
 LEVEL = 2
 _BLOCK = 1 << 17  # characters, so that the arrays stay in the processor's cache
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
+#: Factors of the names in a phrase by their place; labels below six leave fewer than 16 between two peaks.
+_WEIGHTS = mixed(np.arange(1, 17, dtype=np.uint64) * _PLACE) | np.uint64(1)
 _LOWEST = np.array([8] + [(i & -i).bit_length() - 1 for i in range(1, 256)], dtype=np.uint8)
 
 
@@ -61,11 +63,9 @@ def next_level(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
     labels = _labels(names, first)
     cut = (labels > np.roll(labels, 1)) & (labels > np.roll(labels, -1)) & ~np.roll(first, -1) | first
     starts = np.flatnonzero(cut)
-    place = np.arange(len(names), dtype=np.uint64)
-    place -= np.repeat(starts.astype(np.uint64), np.diff(starts, append=len(names)))
-    place *= _PLACE
-    place += names
-    return mixed(np.add.reduceat(mixed(place), starts)), text[starts]
+    place = np.arange(len(names), dtype=np.int32)
+    place -= np.maximum.accumulate(np.where(cut, place, 0))
+    return mixed(np.add.reduceat(names * _WEIGHTS[place], starts)), text[starts]
 
 
 def signatures(texts: Sequence[str], level: int = LEVEL) -> np.ndarray:
@@ -73,7 +73,7 @@ def signatures(texts: Sequence[str], level: int = LEVEL) -> np.ndarray:
     names, starts = code_points(texts)
     sizes = np.array([len(t) for t in texts])
     text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-    names = mixed(np.delete(names, starts + sizes).astype(np.uint64) + np.uint64(1))
+    names = np.delete(names, starts + sizes).astype(np.uint64) + np.uint64(1)
     least = np.full(len(texts) * LANES, np.iinfo(np.uint64).max)
     depth = 0
     while len(names):
