@@ -13,6 +13,10 @@ unpartitioned ``row_number()`` would meet that but runs in a single task, and
   over them and the broadcast of the result are bounded by ``buckets``).
 
 So key = floor + offset(bucket) + row number: dense, unique and reproducible.
+
+``running_key`` numbers rows that are already dealt out by bucket, without counting
+them first.  Buckets take turns: the n-th new row of bucket b gets
+floor + (n - 1) * buckets + b + 1.  These keys have gaps, but use their rows once.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
+#: Buckets of ``running_key``, which also bound how many tasks can share a load.
+RUNNING_BUCKETS = 1 << 16
+BUCKET = "_key_bucket"
 
 
 def max_key(df: DataFrame, key_col: str) -> Column:
@@ -60,6 +67,20 @@ def assign_surrogate_keys(
     return out.drop("_sk_b", "_sk_r", "_sk_off")
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The bucket of a natural key, for ``running_key``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(RUNNING_BUCKETS))
+
+
+def running_key(is_new: Column, keys: Sequence[str], floor: int | Column) -> Column:
+    """New keys above ``floor`` for rows that are ``is_new``, at most one per natural
+    key; rows must have their ``key_bucket`` in column ``BUCKET``."""
+    base = floor if isinstance(floor, Column) else F.lit(int(floor))
+    before = Window.partitionBy(BUCKET).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.sum(is_new.cast("bigint")).over(before)
+    return (base + (n - 1) * RUNNING_BUCKETS + F.col(BUCKET) + 1).cast("bigint")
+
+
 def new_customer_keys(dim: DataFrame, src: DataFrame, keys: Sequence[str], key_col: str) -> DataFrame:
     """Distinct natural keys of ``src`` with no row in ``dim``, each with a new key."""
     new = src.select(*keys).distinct().join(dim.select(*keys), list(keys), "left_anti")

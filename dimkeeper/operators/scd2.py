@@ -1,11 +1,10 @@
 """Type 2: versioned rows with half-open validity windows ``[valid_from, valid_to)``.
 
 Run clock (``version_merge``): the load time ``as_of`` opens and closes
-versions.  The current rows are split from closed history before the join, so
-the join touches only one or two rows per key and closed history passes
-through untouched.  One left join of current rows to the source decides, per
-key, whether to close and open; an anti join finds keys with no current row.
-Nothing is half-applied: closed and opened rows come out of the same plan.
+versions.  The current rows are split from closed history, which passes through
+untouched.  Current rows and source rows then share one shuffle by key: a current
+row stays or closes, a source row becomes the opened version or drops out, and new
+versions are numbered, all on the same partitions.
 
 Event clock (``scd2_delta`` / ``scd2_incremental``): the source's ``updated_at``
 opens versions, and the load returns only the rows to write, merged on
@@ -23,7 +22,7 @@ from pyspark.sql.types import StructType
 from dimkeeper.functions.compare import differs
 from dimkeeper.functions.hashing import hashdiff
 from dimkeeper.operators.keyed import check_keys
-from dimkeeper.operators.keys import assign_surrogate_keys, max_key
+from dimkeeper.operators.keys import BUCKET, assign_surrogate_keys, key_bucket, max_key, running_key
 from dimkeeper.spec import DimSpec
 
 DELETE_MODES = ("ignore", "close", "flag", "terminal")
@@ -117,96 +116,73 @@ def version_merge(
         raise ValueError("mode must be 'merge' or 'two_pass'")
     keys = list(spec.keys)
     flag, vf, vt = spec.current_flag, spec.valid_from, spec.valid_to
-    s = _prep_source(src, spec).withColumn("_s_in", F.lit(True))
-
+    s = _prep_source(src, spec)
+    values = [c for c in s.columns if c not in keys]
     is_cur = F.coalesce(F.col(flag), F.lit(False))
-    cur = dim.where(is_cur)
-    rest = dim.where(~is_cur)
-
-    # Current rows against the source: one left join, then per-key decisions in
-    # a window over the join's own key partitioning (no further shuffle).
-    j = cur.join(s, keys, "left")
-    s_in = F.coalesce(F.col("_s_in"), F.lit(False))
+    cur, rest = dim.where(is_cur), dim.where(~is_cur)
+
+    # Both sides go through one shuffle; everything below works on its partitions.
+    both = cur.select(*keys, F.struct(*dim.columns).alias("_row")).unionByName(
+        s.select(*keys, F.struct(*values).alias("_src")), allowMissingColumns=True
+    ).withColumn(BUCKET, key_bucket(keys)).repartition(BUCKET)
+    by_key = Window.partitionBy(BUCKET, *keys)
+    is_src = F.col("_src").isNotNull()
+    j = both.withColumn("_new", F.first("_src", ignorenulls=True).over(by_key))
     if compare == "hash":
-        row_diff = ~F.col(spec.hash_col).eqNullSafe(F.col("_s_hash"))
+        row_diff = ~F.col(f"_row.{spec.hash_col}").eqNullSafe(F.col("_new._s_hash"))
     elif compare == "columns":
-        row_diff = differs([(c, f"_s_{c}") for c in spec.tracked])
+        row_diff = differs([(f"_row.{c}", f"_new._s_{c}") for c in spec.tracked])
     else:
         raise ValueError("compare must be 'hash' or 'columns'")
-    wk = Window.partitionBy(*keys)
-    latest = Window.partitionBy(*keys).orderBy(
-        F.col(vf).desc_nulls_last(),
-        *([F.col(spec.surrogate_key).desc_nulls_last()] if spec.surrogate_key else []),
-    )
-    j = j.withColumn("_row_diff", s_in & row_diff)
+    absent = F.col("_new").isNull()
+    j = j.withColumn("_differs", ~is_src & ~absent & row_diff)
     if mode == "merge":
-        j = j.withColumn("_key_changed", F.max(F.col("_row_diff")).over(wk))
-        close_changed = F.col("_key_changed")
-        open_matched = F.col("_key_changed")
+        # A key opens a version if any current row differs or there is none; all current rows close.
+        j = j.withColumn("_changed", F.max("_differs").over(by_key)).withColumn("_stays", F.max(~is_src).over(by_key) & ~F.col("_changed"))
     else:
-        j = j.withColumn("_keeps_current", F.max(s_in & ~F.col("_row_diff")).over(wk))
-        close_changed = F.col("_row_diff")
-        open_matched = s_in & ~F.col("_keeps_current")
-    j = j.withColumn("_rn", F.row_number().over(latest))
+        j = j.withColumn("_changed", F.col("_differs")).withColumn("_stays", F.max(~is_src & ~F.col("_differs")).over(by_key))
 
-    absent = ~s_in
+    close_absent = F.lit(deletes != "ignore")
+    extra = F.lit(False)  # a terminal version besides the row itself
     if deletes == "terminal":
-        sc, marker = deleted_status
-        # Whether the latest current row (row 1) already carries the marker.
-        latest_is_marker = F.max(
-            F.when(F.col("_rn") == 1, F.col(sc).eqNullSafe(F.lit(marker)))
-        ).over(wk)
-        j = j.withColumn("_tomb", absent & ~F.coalesce(latest_is_marker, F.lit(False)))
-        close_absent = F.col("_tomb")
-    elif deletes in ("close", "flag"):
-        close_absent = absent
-    else:
-        close_absent = F.lit(False)
-
-    closes = (s_in & close_changed) | close_absent
-    j = j.withColumn("_close", closes)
-    updated_cur = j.select(
-        *[
-            F.when(F.col("_close"), _ts(as_of)).otherwise(F.col(c)).alias(c) if c == vt
-            else F.when(F.col("_close"), F.lit(False)).otherwise(F.col(c)).alias(c) if c == flag
-            else F.col(c)
-            for c in dim.columns
-        ],
-        *([(F.col("_close") & absent).alias(flag_col)] if deletes == "flag" else []),
+        status, marker = deleted_status
+        newest = F.struct(f"_row.{vf}", *([f"_row.{spec.surrogate_key}"] if spec.surrogate_key else []), F.monotonically_increasing_id())
+        j = j.withColumn("_at", newest).withColumn("_latest", F.max(F.struct("_at", f"_row.{status}")).over(by_key))
+        close_absent = ~F.col(f"_latest.{status}").eqNullSafe(F.lit(marker))
+        copies = F.when(absent & close_absent & (F.col("_at") == F.col("_latest._at")), F.array(F.lit(False), F.lit(True)))
+        j = j.withColumn("_extra", F.explode(F.coalesce(copies, F.array(F.lit(False)))))
+        extra = F.col("_extra")
+    j = j.where(~is_src | ~F.col("_stays")).withColumn("_opens", is_src | extra).withColumn(
+        "_close", ~F.col("_opens") & F.when(absent, close_absent).otherwise(F.col("_changed"))
     )
-    if deletes == "flag":
-        rest = rest.withColumn(flag_col, F.lit(False))
 
-    # Versions to open.
-    opens = []
-    matched_open = j.where((F.col("_rn") == 1) & s_in & open_matched)
-    opens.append(_open_rows(matched_open.select(*keys, *[c for c in j.columns if c.startswith("_s_")]), dim, spec, _ts(as_of), as_of))
-    new_src = s.join(cur.select(*keys), keys, "left_anti")
-    opens.append(_open_rows(new_src, dim, spec, _ts(as_of), as_of))
-    if deletes == "terminal":
-        sc, marker = deleted_status
-        tomb = j.where((F.col("_rn") == 1) & F.col("_tomb"))
-        t_vals = {c: (F.lit(marker) if c == sc else F.col(c)) for c in spec.tracked}
-        tomb = tomb.select(
-            *keys,
-            *[t_vals[c].alias(f"_s_{c}") for c in spec.tracked],
-            *[F.col(c).alias(f"_s_{c}") for c in spec.payload if c in dim.columns],
-            hashdiff([t_vals[c] for c in spec.tracked]).alias("_s_hash"),
-        )
-        opens.append(_open_rows(tomb, dim, spec, _ts(as_of), as_of))
-    opened = opens[0]
-    for o in opens[1:]:
-        opened = opened.unionByName(o)
-    if spec.surrogate_key and spec.surrogate_key in dim.columns:
+    def opened(c: str) -> Column:
+        """A column of a version that opens now."""
+        if c in keys:
+            return F.col(c)
+        fixed = {vf: _ts(as_of), flag: F.lit(True), spec.created_col: _ts(as_of)}
+        if c in fixed:
+            return fixed[c]
+        found = F.col("_src._s_hash") if c == spec.hash_col else F.col(f"_src._s_{c}") if f"_s_{c}" in values else _typed_null(dim.schema, c)
+        if deletes == "terminal" and (c in spec.attributes or c in spec.payload or c == spec.hash_col):
+            kept = {t: F.lit(marker) if t == status else F.col(f"_row.{t}") for t in spec.tracked}
+            last = hashdiff([kept[t] for t in spec.tracked]) if c == spec.hash_col else kept.get(c, F.col(f"_row.{c}"))
+            found = F.when(extra, last).otherwise(found)
+        return found
+
+    def stored(c: str) -> Column:
+        ends = {vt: _ts(as_of), flag: F.lit(False)}
+        return F.when(F.col("_close"), ends[c]).otherwise(F.col(f"_row.{c}")) if c in ends else F.col(f"_row.{c}")
+
+    out = {c: F.when(F.col("_opens"), opened(c)).otherwise(stored(c)) for c in dim.columns}
+    if spec.surrogate_key in dim.columns:
         floor = key_floor if key_floor is not None else max_key(dim, spec.surrogate_key)
-        opened = assign_surrogate_keys(
-            opened.drop(spec.surrogate_key), spec.surrogate_key, keys, floor
-        ).select(*dim.columns)
+        out[spec.surrogate_key] = F.when(F.col("_opens"), running_key(F.col("_opens"), keys, floor)).otherwise(F.col(f"_row.{spec.surrogate_key}"))
     if deletes == "flag":
-        opened = opened.withColumn(flag_col, F.lit(False))
-    if not keep_closed:
-        return updated_cur.unionByName(opened)
-    return rest.unionByName(updated_cur).unionByName(opened)
+        out[flag_col] = F.col("_close") & absent
+        rest = rest.withColumn(flag_col, F.lit(False))
+    written = j.select(*[v.alias(c) for c, v in out.items()])
+    return written if not keep_closed else rest.unionByName(written)
 
 
 def scd2_expire(dim: DataFrame, src: DataFrame, spec: DimSpec, as_of) -> DataFrame:
