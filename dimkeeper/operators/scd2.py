@@ -86,6 +86,7 @@ def version_merge(
     deleted_status: tuple[str, str] = ("account_status", "deleted"),
     keep_closed: bool = True,
     key_floor: Column | int | None = None,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """Next state of a Type 2 dimension on the run clock.
 
@@ -109,7 +110,10 @@ def version_merge(
     dimension).  ``keep_closed=False`` returns only the rows derived from
     current rows (updated and opened), for stores that append closed history
     instead of rewriting it.  Deletes are only meaningful for full snapshots; pass
-    ``deletes="ignore"`` for partial sources."""
+    ``deletes="ignore"`` for partial sources.
+
+    ``held`` lists keys that the source has, but without values fit to load: they
+    are not in ``src``, and their versions stay as they are."""
     if deletes not in DELETE_MODES:
         raise ValueError(f"deletes must be one of {DELETE_MODES}")
     if mode not in ("merge", "two_pass"):
@@ -124,9 +128,12 @@ def version_merge(
     # Both sides go through one shuffle; everything below works on its partitions.
     both = cur.select(*keys, F.struct(*dim.columns).alias("_row")).unionByName(
         s.select(*keys, F.struct(*values).alias("_src")), allowMissingColumns=True
-    ).withColumn(BUCKET, key_bucket(keys)).repartition(BUCKET)
+    )
+    if held is not None:
+        both = both.unionByName(held.select(*keys).distinct().withColumn("_held", F.lit(True)), allowMissingColumns=True)
+    both = both.withColumn(BUCKET, key_bucket(keys)).repartition(BUCKET)
     by_key = Window.partitionBy(BUCKET, *keys)
-    is_src = F.col("_src").isNotNull()
+    is_row, is_src = F.col("_row").isNotNull(), F.col("_src").isNotNull()
     j = both.withColumn("_new", F.first("_src", ignorenulls=True).over(by_key))
     if compare == "hash":
         row_diff = ~F.col(f"_row.{spec.hash_col}").eqNullSafe(F.col("_new._s_hash"))
@@ -135,12 +142,15 @@ def version_merge(
     else:
         raise ValueError("compare must be 'hash' or 'columns'")
     absent = F.col("_new").isNull()
-    j = j.withColumn("_differs", ~is_src & ~absent & row_diff)
+    j = j.withColumn("_differs", is_row & ~absent & row_diff)
+    if held is not None:
+        j = j.withColumn("_kept", F.max("_held").over(by_key))
+        absent = absent & F.col("_kept").isNull()
     if mode == "merge":
         # A key opens a version if any current row differs or there is none; all current rows close.
-        j = j.withColumn("_changed", F.max("_differs").over(by_key)).withColumn("_stays", F.max(~is_src).over(by_key) & ~F.col("_changed"))
+        j = j.withColumn("_changed", F.max("_differs").over(by_key)).withColumn("_stays", F.max(is_row).over(by_key) & ~F.col("_changed"))
     else:
-        j = j.withColumn("_changed", F.col("_differs")).withColumn("_stays", F.max(~is_src & ~F.col("_differs")).over(by_key))
+        j = j.withColumn("_changed", F.col("_differs")).withColumn("_stays", F.max(is_row & ~F.col("_differs")).over(by_key))
 
     close_absent = F.lit(deletes != "ignore")
     extra = F.lit(False)  # a terminal version besides the row itself
@@ -152,7 +162,7 @@ def version_merge(
         copies = F.when(absent & close_absent & (F.col("_at") == F.col("_latest._at")), F.array(F.lit(False), F.lit(True)))
         j = j.withColumn("_extra", F.explode(F.coalesce(copies, F.array(F.lit(False)))))
         extra = F.col("_extra")
-    j = j.where(~is_src | ~F.col("_stays")).withColumn("_opens", is_src | extra).withColumn(
+    j = j.where(is_row | (is_src & ~F.col("_stays"))).withColumn("_opens", is_src | extra).withColumn(
         "_close", ~F.col("_opens") & F.when(absent, close_absent).otherwise(F.col("_changed"))
     )
 

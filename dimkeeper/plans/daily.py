@@ -27,7 +27,7 @@ from dimkeeper.plans.common import (
 )
 from dimkeeper.plans.loads import CUSTOMER_MODEL, CUSTOMER_SNAPSHOT, tag_pair, with_history_keys
 from dimkeeper.sources import io
-from dimkeeper.sources.schemas import DIM_HISTORY, DIM_SCD2_MODEL, DIM_SNAPSHOT
+from dimkeeper.sources.schemas import DIM_HISTORY, DIM_SCD2, DIM_SCD2_MODEL, DIM_SNAPSHOT
 from dimkeeper.sources.storage import new_location
 from dimkeeper.sources.versions import INITIAL_RUN, VersionStore
 from dimkeeper.spec import CUSTOMER_SCD1, CUSTOMER_SCD2, CUSTOMER_SCD3, CUSTOMER_SCD4
@@ -35,26 +35,36 @@ from dimkeeper.spec import CUSTOMER_SCD1, CUSTOMER_SCD2, CUSTOMER_SCD3, CUSTOMER
 
 @dataclass(frozen=True)
 class DailyJob:
-    """A dimension job: how to read its starting state, how to apply one
-    extract, and how to present the state as one DataFrame."""
+    """A dimension job: the stored tables it continues from, how to turn them
+    into its starting state, how to apply one extract, how to present the
+    state as one DataFrame, and which tables it keeps (one each for
+    ``stored``, or the dimension alone)."""
 
     name: str
-    start: Callable[[SparkSession, str], object]
+    stored: tuple[str, ...]
+    begin: Callable[..., object]
     step: Callable[[object, DataFrame, object], object]
     output: Callable[[object], DataFrame] = lambda state: state
+    tables: Callable[[object], tuple[DataFrame, ...]] | None = None
+
+    def start(self, spark: SparkSession, data_dir: str):
+        """The starting state from the stored tables of ``data_dir``."""
+        return self.begin(spark, *(dimension(spark, data_dir, name) for name in self.stored))
+
+    def kept(self, state) -> tuple[DataFrame, ...]:
+        return self.tables(state) if self.tables else (self.output(state),)
 
 
 def _written(fn, name):
     return lambda state, src, t: materialize(fn(state, src, t), name)
 
 
-def _scd4_start(spark: SparkSession, data_dir: str):
+def _scd4_begin(spark: SparkSession, current: DataFrame, hist: DataFrame):
     """Type 4 state: the current table and the location of the history, which
     holds the stored rows (``run_id`` NULL) and one partition per run."""
     loc = new_location(spark, "history")
-    hist = dimension(spark, data_dir, "dim_customer_history")
     hist.withColumn("run_id", F.lit(None).cast("string")).write.partitionBy("run_id").parquet(loc)
-    return dimension(spark, data_dir, "dim_customer_current"), loc
+    return current, loc
 
 
 def _history(spark: SparkSession, loc: str) -> DataFrame:
@@ -76,30 +86,34 @@ def _scd4_step(state, src: DataFrame, t):
     return new_current, loc
 
 
-def _scd4_output(state) -> DataFrame:
+def _scd4_tables(state) -> tuple[DataFrame, DataFrame]:
     current, loc = state
-    return tag_pair(current, _history(current.sparkSession, loc).drop("run_id"))
+    return current, _history(current.sparkSession, loc).drop("run_id")
+
+
+def _scd4_output(state) -> DataFrame:
+    return tag_pair(*_scd4_tables(state))
 
 
 KEY = "customer_key"
 
 
-def _next_floor(store: VersionStore, run_id: str, floor: int | None) -> int | None:
+def next_floor(store: VersionStore, run_id: str, floor: int | None) -> int | None:
     if KEY not in store.schema.fieldNames():
         return None
     top = store.run_max(run_id, KEY)
     return max(v for v in (floor, top, 0) if v is not None)
 
 
-def _store_start(name: str, load_existing):
-    """Type 2 state in a ``VersionStore``: the stored dimension becomes the
-    initial run.  State: (store, latest run id, largest key issued)."""
-    def start(spark: SparkSession, data_dir: str):
-        existing = load_existing(spark, data_dir)
+def _store_begin(name: str, layout: StructType):
+    """Type 2 state in a ``VersionStore``: the stored dimension, if there is one,
+    becomes the initial run.  State: (store, latest run id, largest key issued)."""
+    def begin(spark: SparkSession, existing: DataFrame | None = None):
+        existing = spark.createDataFrame([], layout) if existing is None else existing
         store = VersionStore(spark, new_location(spark, name), existing.schema)
         store.write_run(INITIAL_RUN, existing)
-        return store, INITIAL_RUN, _next_floor(store, INITIAL_RUN, None)
-    return start
+        return store, INITIAL_RUN, next_floor(store, INITIAL_RUN, None)
+    return begin
 
 
 def _store_step(merge, closes: bool = True):
@@ -113,7 +127,7 @@ def _store_step(merge, closes: bool = True):
         src = require_rows(src, allow_empty or not closes)
         run_id = t.isoformat()
         store.write_run(run_id, merge(store.current(last), src, t, floor))
-        return store, run_id, _next_floor(store, run_id, floor)
+        return store, run_id, next_floor(store, run_id, floor)
     return step
 
 
@@ -125,51 +139,61 @@ def _store_output(state) -> DataFrame:
 JOBS: dict[str, DailyJob] = {
     "scd1_daily_load": DailyJob(
         "scd1_daily_load",
-        lambda spark, d: dimension(spark, d, "dim_customer_current"),
+        ("dim_customer_current",),
+        lambda spark, existing: existing,
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD1, t), "scd1"),
     ),
     "scd1_dedup_daily_load": DailyJob(
         "scd1_dedup_daily_load",
-        lambda spark, d: dimension(spark, d, "dim_customer_current"),
+        ("dim_customer_current",),
+        lambda spark, existing: existing,
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD1, t, compare="loose"), "scd1-loose"),
     ),
     "scd2_daily_load": DailyJob(
         "scd2_daily_load",
-        _store_start("scd2", lambda spark, d: dimension(spark, d, "dim_customer_scd2")),
+        ("dim_customer_scd2",),
+        _store_begin("scd2", DIM_SCD2),
         _store_step(lambda cur, src, t, floor: t2.version_merge(
             cur, src, CUSTOMER_SCD2, t, keep_closed=False, key_floor=floor)),
         _store_output,
     ),
     "scd2_two_pass_daily_load": DailyJob(
         "scd2_two_pass_daily_load",
-        _store_start("scd2-two-pass", lambda spark, d: dimension(spark, d, "dim_customer_scd2")),
+        ("dim_customer_scd2",),
+        _store_begin("scd2-two-pass", DIM_SCD2),
         _store_step(lambda cur, src, t, floor: t2.version_merge(
             cur, src, CUSTOMER_SCD2, t, mode="two_pass", deletes="ignore", keep_closed=False, key_floor=floor), closes=False),
         _store_output,
     ),
     "scd2_incremental_model": DailyJob(
         "scd2_incremental_model",
-        lambda spark, d: None,
+        (),
+        lambda spark, existing=None: existing,
         _written(lambda s, src, t: t2.scd2_incremental(s, src, CUSTOMER_MODEL, DIM_SCD2_MODEL), "model"),
     ),
     "scd2_snapshot_job": DailyJob(
         "scd2_snapshot_job",
-        _store_start("snapshot", lambda spark, d: spark.createDataFrame([], DIM_SNAPSHOT)),
+        (),
+        _store_begin("snapshot", DIM_SNAPSHOT),
         _store_step(lambda cur, src, t, floor: t2.version_merge(
             cur, src, CUSTOMER_SNAPSHOT, t, compare="columns", keep_closed=False)),
         _store_output,
     ),
     "scd3_daily_load": DailyJob(
         "scd3_daily_load",
-        lambda spark, d: dimension(spark, d, "dim_customer_scd3"),
+        ("dim_customer_scd3",),
+        lambda spark, existing: existing,
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD3, t), "scd3"),
     ),
     "scd3_shift_any_daily_load": DailyJob(
         "scd3_shift_any_daily_load",
-        lambda spark, d: dimension(spark, d, "dim_customer_scd3"),
+        ("dim_customer_scd3",),
+        lambda spark, existing: existing,
         _written(lambda s, src, t: keyed_merge(s, src, CUSTOMER_SCD3, t, shift="any"), "scd3-any"),
     ),
-    "scd4_daily_load": DailyJob("scd4_daily_load", _scd4_start, _scd4_step, _scd4_output),
+    "scd4_daily_load": DailyJob(
+        "scd4_daily_load", ("dim_customer_current", "dim_customer_history"), _scd4_begin, _scd4_step, _scd4_output, _scd4_tables
+    ),
 }
 
 
