@@ -82,24 +82,37 @@ def failure_reasons(
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*parts))))
 
 
-def check_idempotent(before: DataFrame, after: DataFrame) -> DataFrame:
+#: Parts of a table whose digests ``check_idempotent`` compares.
+DIGEST_PARTS = 1 << 14
+
+
+def check_idempotent(before: DataFrame, after: DataFrame, parts: int = DIGEST_PARTS) -> DataFrame:
     """Row counts, and rows added or removed by a rerun, matching whole rows with
-    multiplicity (an altered row counts once each way).
+    multiplicity (an altered row counts once each way; NULL equals NULL).
 
-    One aggregation over the union of both sides, grouped by every column
-    (NULL equals NULL): per distinct row the surplus on either side is what
-    was added or removed.  Partial aggregation keeps heavily repeated rows
-    cheap."""
+    Rows fall into ``parts`` by a hash of all columns.  Per part, both sides'
+    counts and sums of two row hashes, which don't depend on the order of rows,
+    are compared first.  Only rows of parts that differ are shuffled and compared
+    one by one, so an unchanged rerun moves no rows at all."""
     cols = list(before.columns)
+    part = F.pmod(F.xxhash64(*cols), F.lit(parts))
     both = before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
         after.select(*cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    ).withColumn("_part", part)
+    side = F.col("_a") - F.col("_b")
+    digests = (F.xxhash64(F.lit(1), *cols), F.hash(*cols).cast("bigint"))
+    differing = (F.sum(side * d.cast("decimal(20,0)")) != 0 for d in digests)
+    summed = both.groupBy("_part").agg(
+        F.sum("_b").alias("nb"), F.sum("_a").alias("na"), *(d.alias(f"d{i}") for i, d in enumerate(differing))
+    )
+    suspect = summed.where("na != nb or d0 or d1").select("_part")
+    per_row = both.join(F.broadcast(suspect), "_part", "left_semi").groupBy(*cols).agg(F.sum(side).alias("more"))
+    changed = per_row.agg(
+        F.sum(F.greatest("more", F.lit(0))).alias("added"), F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("removed")
     )
-    per_row = both.groupBy(*cols).agg(F.sum("_b").alias("nb"), F.sum("_a").alias("na"))
-    return per_row.agg(
-        F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("rows_before"),
-        F.coalesce(F.sum("na"), F.lit(0)).cast("bigint").alias("rows_after"),
-        F.coalesce(F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))), F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce(F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))), F.lit(0)).cast("bigint").alias("removed"),
+    totals = summed.agg(F.sum("nb").alias("rows_before"), F.sum("na").alias("rows_after"))
+    return totals.join(changed).select(  # one row each
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_before", "rows_after", "added", "removed"))
     )
 
 

@@ -11,8 +11,10 @@ last written state.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from dimkeeper.plans.loads import CUSTOMER_MODEL, CUSTOMER_SNAPSHOT, tag_pair, w
 from dimkeeper.sources import io
 from dimkeeper.sources.schemas import DIM_HISTORY, DIM_SCD2, DIM_SCD2_MODEL, DIM_SNAPSHOT
 from dimkeeper.sources.storage import new_location
-from dimkeeper.sources.versions import INITIAL_RUN, VersionStore
+from dimkeeper.sources.versions import INITIAL_RUN, DeltaStore, VersionStore
 from dimkeeper.spec import CUSTOMER_SCD1, CUSTOMER_SCD2, CUSTOMER_SCD3, CUSTOMER_SCD4
 
 
@@ -136,6 +138,32 @@ def _store_output(state) -> DataFrame:
     return store.table(last)
 
 
+def _model_begin(spark: SparkSession, existing: DataFrame | None = None):
+    """Event-time state: a ``DeltaStore`` and its latest run, None before the first load."""
+    store = DeltaStore(spark, new_location(spark, "model"), DIM_SCD2_MODEL, ["customer_id", "valid_from"])
+    if existing is None:
+        return store, None
+    t2.require_layout(existing, DIM_SCD2_MODEL)
+    store.write_run(INITIAL_RUN, existing)
+    return store, INITIAL_RUN
+
+
+def _model_step(state, src: DataFrame, t):
+    """The first load writes every source row as an open version, later ones only their delta."""
+    store, last = state
+    run_id = t.isoformat()
+    if last is None:
+        store.write_run(run_id, t2.scd2_initial_load(src, CUSTOMER_MODEL, DIM_SCD2_MODEL))
+    else:
+        store.write_run(run_id, t2.scd2_delta(store.current(last), src, CUSTOMER_MODEL))
+    return store, run_id
+
+
+def _model_output(state) -> DataFrame:
+    store, last = state
+    return store.table(last)
+
+
 JOBS: dict[str, DailyJob] = {
     "scd1_daily_load": DailyJob(
         "scd1_daily_load",
@@ -168,8 +196,7 @@ JOBS: dict[str, DailyJob] = {
     "scd2_incremental_model": DailyJob(
         "scd2_incremental_model",
         (),
-        lambda spark, existing=None: existing,
-        _written(lambda s, src, t: t2.scd2_incremental(s, src, CUSTOMER_MODEL, DIM_SCD2_MODEL), "model"),
+        _model_begin, _model_step, _model_output,
     ),
     "scd2_snapshot_job": DailyJob(
         "scd2_snapshot_job",
@@ -237,7 +264,7 @@ def scd2_two_pass_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_incremental_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-clock Type 2 model built from scratch, then merged delta by delta."""
-    return run(spark, data_dir, JOBS["scd2_incremental_model"])[0]
+    return _model_output(run(spark, data_dir, JOBS["scd2_incremental_model"])[0])
 
 
 def scd2_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,17 +290,16 @@ def scd4_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_idempotency(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every daily job: reload the last extract one day later and count the
     rows the rerun added or removed (whole rows, with multiplicity)."""
-    results = []
     staged = staged_extracts(spark, data_dir)
-    for name, job in JOBS.items():
+
+    def checked(job: DailyJob) -> DataFrame:
         state, src, t = run(spark, data_dir, job, staged)
-        before = materialize(job.output(state), f"rerun-before-{name}")
-        after = materialize(job.output(job.step(state, src, t + timedelta(days=1))), f"rerun-after-{name}")
-        results.append(check_idempotent(before, after).select(F.lit(name).alias("job"), "*"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return materialize(out, "rerun-idempotency")
+        before = materialize(job.output(state), f"rerun-before-{job.name}")
+        after = materialize(job.output(job.step(state, src, t + timedelta(days=1))), f"rerun-after-{job.name}")
+        return materialize(check_idempotent(before, after).select(F.lit(job.name).alias("job"), "*"), "rerun-idempotency")
+
+    with ThreadPoolExecutor(len(JOBS)) as pool:  # the jobs don't depend on each other
+        return reduce(DataFrame.unionByName, pool.map(checked, JOBS.values()))
 
 
 def scd2_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from dimkeeper.plans.common import SNAP, extract_times, extracts, materialize, s
 from dimkeeper.sources.io import read_source
 from dimkeeper.sources.schemas import DIM_SCD2_MODEL
 from dimkeeper.sources.storage import new_location
+from dimkeeper.sources.versions import DeltaStore
 from dimkeeper.spec import CUSTOMER_ATTRIBUTES, CUSTOMER_SCD2, DimSpec
 
 MODEL = DimSpec(surrogate_key=None, created_col=None)
@@ -57,23 +58,22 @@ def arrival_runs(days: list, run_every: str) -> list[list]:
 def late_arrival_history(obs: DataFrame, run_every: str = "month") -> DataFrame:
     """History after applying every arrival batch in order.
 
-    The first day's batch builds the history.  Each later run rewrites only the
+    The first day's batch builds the history.  Each later run writes only the
     keys its batches touch, rebuilt from every observation received so far
-    (the log through the run's last day), and writes the new state to a new
-    location; other keys' rows are carried over unchanged.  A run covering
-    several days equals applying those days one by one, because a key's
-    rebuild depends only on the observations received for it."""
+    (the log through the run's last day), as a run of its own; other keys' rows
+    stay where they are.  A run covering several days equals applying those days
+    one by one, because a key's rebuild depends only on the observations
+    received for it."""
     log = write_arrival_log(obs)
     days = sorted(r[0] for r in log.select(ARRIVAL_DAY).distinct().collect())
     if not days:
         return scd2_backfill(obs, MODEL)
-    first, rest = days[0], days[1:]
-    state = materialize(scd2_backfill(log.where(F.col(ARRIVAL_DAY) == F.lit(first)), MODEL), "late-arrival")
-    for run in arrival_runs(rest, run_every):
+    store = DeltaStore(obs.sparkSession, new_location(obs.sparkSession, "late-arrival"), DIM_SCD2_MODEL, MODEL.keys)
+    for run in [days[:1], *arrival_runs(days[1:], run_every)]:
         received = log.where(F.col(ARRIVAL_DAY) <= F.lit(run[-1]))
-        batch = log.where(F.col(ARRIVAL_DAY).isin(run))
-        state = materialize(rebuild_keys(state, received, batch.select("customer_id"), MODEL), "late-arrival")
-    return state
+        touched = log.where(F.col(ARRIVAL_DAY).isin(run)).select(*MODEL.keys).distinct()
+        store.write_run(run[-1].isoformat(), scd2_backfill(received.join(touched, list(MODEL.keys), "left_semi"), MODEL))
+    return store.table(days[-1].isoformat())
 
 
 def scd2_late_arrival_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ own partitions.  Run ids must sort in load order (ISO timestamps do).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -66,3 +68,41 @@ class VersionStore:
     def table(self, run_id: str) -> DataFrame:
         """The whole dimension after ``run_id``."""
         return self.closed(run_id).unionByName(self.current(run_id))
+
+
+class DeltaStore:
+    """History to which every load only appends what it changed.
+
+    A row replaces the rows that earlier runs wrote for the same ``unit`` of
+    columns: with the key and ``valid_from`` a run replaces single versions, with
+    the key alone the whole history of each key it writes.  Which rows count is
+    settled when the table is read, from the unit columns alone.  A retried run
+    replaces its own rows; run ids must sort in load order."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, unit: Sequence[str], flag: str = "is_current"):
+        self.spark, self.root, self.schema, self.unit, self.flag = spark, root.rstrip("/"), schema, list(unit), flag
+        self._stored = StructType([*schema.fields, StructField(RUN, StringType())])
+
+    def write_run(self, run_id: str, rows: DataFrame) -> None:
+        """Append one load's new and changed rows as run ``run_id``."""
+        out = rows.select(*self.schema.fieldNames(), F.lit(run_id).alias(RUN))
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(RUN).parquet(self.root)
+
+    def _newest(self, run_id: str, only: str = "true") -> DataFrame:
+        rows = read_source(self.spark, self.root, self._stored).where(F.col(RUN) <= run_id)
+        newest = rows.groupBy(*self.unit).agg(F.max(RUN).alias(RUN))
+        return rows.where(only).join(newest, [*self.unit, RUN], "left_semi").select(*self.schema.fieldNames())
+
+    def current(self, run_id: str) -> DataFrame:
+        """Current rows after ``run_id``; of all others only the unit is read."""
+        return self._newest(run_id, self.flag)
+
+    def table(self, run_id: str) -> DataFrame:
+        """The whole history after ``run_id``."""
+        return self._newest(run_id)
+
+    def compacted(self, run_id: str, root: str) -> DeltaStore:
+        """A store at ``root`` whose one run holds the history after ``run_id``."""
+        store = DeltaStore(self.spark, root, self.schema, self.unit, self.flag)
+        store.write_run(run_id, self.table(run_id))
+        return store
