@@ -37,10 +37,10 @@ def scd4_stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_to_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table kept up to date from the change stream."""
     current = table(spark, data_dir, "dim_customer_current").withColumn("present", F.lit(True))
-    state = BatchState(spark, new_location(spark, "stream-current"), current, CUSTOMER_STREAM)
+    state = BatchState(spark, new_location(spark, "stream-current"), current, CUSTOMER_STREAM, floor_col="customer_key")
     final = feeds.stream_upsert(
         _stream_of(spark, data_dir, "customer_stream", CUSTOMER_STREAM), state,
-        feeds.apply_last_events, new_location(spark, "stream-current-ck"), floor_col="customer_key",
+        feeds.apply_last_events, new_location(spark, "stream-current-ck"),
     )
     return final.where("present").drop("present")
 

@@ -124,33 +124,27 @@ class Upsert:
     rebuild the touched keys from every event received for their buckets,
     commit the touched buckets.
 
-    ``floor_col`` names a surrogate key whose floor (largest key in the whole
-    table) the rebuild needs for new keys; it is read as one column."""
+    If the state has a surrogate key, the rebuild also gets the largest one
+    issued so far."""
 
-    def __init__(self, state: BatchState, rebuild, floor_col: str | None = None):
-        self.state, self.rebuild, self.floor_col = state, rebuild, floor_col
+    def __init__(self, state: BatchState, rebuild):
+        self.state, self.rebuild = state, rebuild
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state
-        st.append_log(batch_id, batch)
-        touched = batch.select(st.key).distinct()
-        bks = st.touched_buckets(batch)
-        log = st.log_through(batch_id, bks)
-        prev = st.state_before(batch_id, bks)
-        if self.floor_col:
-            floor = max_key(st.state_before(batch_id).select(self.floor_col), self.floor_col)
-            rows = self.rebuild(prev, log, touched, floor)
-        else:
-            rows = self.rebuild(prev, log, touched)
-        st.commit(batch_id, rows)
-
-
-def stream_upsert(
-    stream: DataFrame, state: BatchState, rebuild, checkpoint: str, floor_col: str | None = None
-) -> DataFrame:
+        received, buckets = st.append_log(batch_id, batch)
+        if not buckets:
+            return
+        touched = received.select(st.key).distinct()
+        floor = [st.manifest(batch_id)["floor"]] if st.floor_col else []
+        rows = self.rebuild(st.state_before(batch_id, buckets), st.log_through(batch_id, buckets), touched, *floor)
+        st.commit(batch_id, rows, buckets)
+
+
+def stream_upsert(stream: DataFrame, state: BatchState, rebuild, checkpoint: str) -> DataFrame:
     """Run a ``foreachBatch`` upsert over all available input; returns the table."""
     q = (
-        stream.writeStream.foreachBatch(Upsert(state, rebuild, floor_col))
+        stream.writeStream.foreachBatch(Upsert(state, rebuild))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     run_available(q)

@@ -63,12 +63,12 @@ def test_apply_to_current_stream_equals_batch(spark, tmp_path):
     events = _changes(spark)
     base = spark.createDataFrame([(10, 2, "b@x", "Goa", "starter", "active", D(1)), (11, 7, "q@x", "Rome", "free", "active", D(1))], DIM_CURRENT)
     src, second = _two_drops(tmp_path, events, "change_ts", D(3))
-    state = BatchState(spark, str(tmp_path / "state"), base.withColumn("present", F.lit(True)), CUSTOMER_STREAM)
+    state = BatchState(spark, str(tmp_path / "state"), base.withColumn("present", F.lit(True)), CUSTOMER_STREAM, floor_col="customer_key")
     ck = str(tmp_path / "ck")
     stream = lambda: feeds.read_stream(spark, src + "/*", CUSTOMER_STREAM)
-    feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck, floor_col="customer_key")
+    feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck)
     second()
-    final = feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck, floor_col="customer_key")
+    final = feeds.stream_upsert(stream(), state, feeds.apply_last_events, ck)
     final = final.where("present").drop("present")
     got = {r.customer_id: (r.city, r.plan_tier, r.dbt_updated_at) for r in final.collect()}
     assert got == {1: ("Pune", "enterprise", D(2)), 3: ("Agra", "free", D(5)), 9: ("Lima", "free", D(3)), 7: ("Rome", "free", D(1))}
@@ -113,6 +113,31 @@ def test_observation_stream_equals_backfill_with_late_rows(spark, tmp_path):
     assert Counter(final.collect()) == Counter(want.select(*final.columns).collect())
 
 
+def test_logs_are_merged_and_batches_replay(spark, tmp_path):
+    day = lambda i: datetime(2024, 3, 1) + timedelta(days=i)
+    row = lambda i, k, action: (k, f"{i}@x", "Pune", "free", "active", day(i), action, False, day(i))
+    batches = [[row(i, i % 3, "INSERT"), row(i, 7, "INSERT" if i % 2 else "DELETE")] for i in range(11)]
+    state = BatchState(spark, str(tmp_path / "state"), spark.createDataFrame([], DIM_SCD2_MODEL), CUSTOMER_STREAM, buckets=2, merge_every=3)
+    apply = feeds.Upsert(state, feeds.rebuild_from_changes)
+    for i, batch in enumerate(batches):
+        apply(spark.createDataFrame(batch, CUSTOMER_STREAM), i)
+        assert all(len(folders) < 3 for folders in state.manifest(i + 1)["log"].values())
+    events = spark.createDataFrame([r for batch in batches for r in batch], CUSTOMER_STREAM)
+    want = Counter(feeds.versions_from_changes(events).select(*state.schema.fieldNames()).collect())
+    assert Counter(state.latest().collect()) == want
+    apply(spark.createDataFrame(batches[-1], CUSTOMER_STREAM), len(batches) - 1)
+    assert Counter(state.latest().collect()) == want
+
+
+def test_a_bucket_can_lose_its_last_row(spark, tmp_path):
+    state = BatchState(spark, str(tmp_path / "state"), spark.createDataFrame([], DIM_SCD2_MODEL), CUSTOMER_STREAM, buckets=1)
+    event = (1, "a@x", "Pune", "free", "active", D(1), "INSERT", False, D(1))
+    feeds.Upsert(state, feeds.rebuild_from_changes)(spark.createDataFrame([event], CUSTOMER_STREAM), 0)
+    assert state.latest().count() == 1
+    feeds.Upsert(state, lambda prev, log, touched: prev.where("false"))(spark.createDataFrame([event], CUSTOMER_STREAM), 1)
+    assert state.latest().count() == 0
+
+
 def test_streams_read_files_and_folders_alike(spark, sf_small, tmp_path):
     from dimkeeper.plans import streams
 
