@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import unicodedata
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -20,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +45,16 @@ _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """Class of every code point, by its Unicode category."""
+    """Class of every code point, as the tokenizer library's edition of Unicode has it.
+
+    Editions differ in thousands of letters, so the library itself picks the letters
+    and numbers out of all code points, once per process."""
     table = np.full(0x110000, OTHER, dtype=np.uint8)
-    kinds = {"L": LETTER, "N": NUMBER}
-    for code in range(0x110000):
-        kind = kinds.get(unicodedata.category(chr(code))[0])
-        if kind is not None:
-            table[code] = kind
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
+        picked = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        table[code_points([bytes(picked.encode_ordinary(every)).decode()])[0][:-1]] = kind
     table[_SPACES] = SPACE
     return table
 

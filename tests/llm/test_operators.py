@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -66,6 +67,17 @@ def test_tokens_equal_tiktoken(spark):
         assert bytes(row.decoded).decode() == text
 
 
+def test_letters_and_numbers_of_newer_unicode_editions(spark):
+    ranks = bpe.read_ranks(os.environ["TOKENIZER_DIR"])
+    own = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    codes = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn" or c in (0x1C89, 0xA7CB)]
+    texts = ["".join(f"a{chr(c)}'s 1{chr(c)}2" for c in codes[i : i + 500]) for i in range(0, 40_000, 500)]
+    texts += ["".join(f"a{chr(c)}'s" for c in range(i, i + 512) if not 0xD800 <= c < 0xE000) for i in range(0, 0x20000, 512)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in bpe.encode(table, ranks).select("doc_id", "ids").collect():
+        assert row.ids == own.encode_ordinary(texts[row.doc_id])
+
+
 def test_simhash_groups(spark, vocabulary):
     rng = random.Random(5)
     long = [prose(rng, vocabulary, 400) for _ in range(12)]
