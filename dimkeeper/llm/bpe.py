@@ -10,9 +10,9 @@ text at once.  Pieces are then merged by rank, and merged pieces are cached.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
-import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -272,9 +272,10 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> dict[bytes,
 
 
 def _shared_encoder(spark: SparkSession, ranks: dict[bytes, int]):
-    """Gives each Python worker one encoder; the ranks are a file of fixed size."""
+    """Gives each Python worker one encoder per set of ranks, for encoding and decoding
+    alike; the ranks are a file of fixed size."""
     shared = spark.sparkContext.broadcast(ranks)
-    key = uuid.uuid4().hex
+    key = hashlib.sha256(repr(ranks).encode()).hexdigest()
 
     def encoder() -> BytePairEncoder:
         if key not in _ENCODERS:
@@ -293,8 +294,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", int
     """Adds the token ids of every whole text, an array of int.
 
     Strings of special tokens are ordinary text.  Null texts are taken as empty
-    and come back as such; empty texts have no ids.  Letters newer than Python's
-    Unicode tables count as symbols.
+    and come back as such; empty texts have no ids.
     """
     encoder = _shared_encoder(docs.sparkSession, ranks)
 
