@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.sequence import with_neighbours
+from dimkeeper.operators.asof import sliced
 from dimkeeper.operators.dedup import dedup_latest
 from dimkeeper.spec import DimSpec
 
@@ -50,10 +51,9 @@ def scd2_lookup(
 ) -> DataFrame:
     """Attach to each fact row the version valid at its own time ``ts_col``.
 
-    A left equi-join on the key with the window as a residual condition: facts
-    with no version (NULL or unknown key, or earlier than the first version)
-    keep one row with NULL version columns.  The equi-join shuffles on the key;
-    adaptive execution splits a key that holds many facts."""
+    Facts with no version (NULL or unknown key, or earlier than the first version)
+    keep one row with NULL version columns.  Both sides meet by key and slice of
+    time, so the facts of a key with a long history don't meet all of its versions."""
     key = spec.keys[0] if fact_key is None else fact_key
     d = dim.select(
         F.col(spec.keys[0]).alias("_d_key"),
@@ -61,13 +61,16 @@ def scd2_lookup(
         F.col(spec.valid_to).alias("_d_vt"),
         *[F.col(c).alias(f"_d_{c}") for c in columns],
     )
+    f, d = sliced(facts, d, key, ts_col, "_d_key", "_d_vf", "_d_vt", into="_slice")
+    d = d.withColumnRenamed("_slice", "_d_slice")
     t = F.col(ts_col)
     cond = (
         (F.col(key) == F.col("_d_key"))
+        & (F.col("_slice") == F.col("_d_slice"))
         & (F.col("_d_vf") <= t)
         & (F.col("_d_vt").isNull() | (t < F.col("_d_vt")))
     )
-    j = facts.join(d, cond, "left")
+    j = f.join(d, cond, "left")
     return j.select(*facts.columns, *[F.col(f"_d_{c}").alias(c) for c in columns])
 
 

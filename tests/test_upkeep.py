@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.history import repair_versions
+from dimkeeper.operators.reads import scd2_as_of
+from dimkeeper.plans import upkeep
+from dimkeeper.plans.common import table
+from dimkeeper.plans.daily import scd2_daily_load
 from dimkeeper.plans.observations import splice_extract
+from dimkeeper.plans.reports import POINT_IN_TIME, scd4_as_of
 from dimkeeper.sources.schemas import CUSTOMER_SNAPSHOTS, DIM_SCD2
 from dimkeeper.spec import CUSTOMER_SCD2
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.test_new_keys import KEYLESS
 
 
 def day(n: int) -> datetime:
@@ -41,3 +49,40 @@ def test_backdated_row_splits_a_repeated_state(spark):
     assert got == [("A", 1, 3), ("B", 3, 5), ("A", 5, None)]
     again = splice_extract(history, staged, day(12), day(11))
     assert sorted(map(str, again.collect())) == sorted(map(str, history.collect()))
+
+
+@pytest.mark.parametrize("folder", ["mid", "odd"])
+def test_migrated_versions(spark, sf_mid, odd_dir, folder):
+    data_dir = sf_mid if folder == "mid" else odd_dir
+    got = upkeep.scd2_from_scd4(spark, data_dir)
+    assert got.count() == got.select("customer_key").distinct().count()
+    columns = [c for c in got.columns if c != "customer_key"]
+    found, want = rows_of_spark(got, columns), rows_of_duck(duck(data_dir), KEYLESS["scd2_from_scd4"], columns)
+    assert found == want, diff(found, want)
+    then = scd2_as_of(got, POINT_IN_TIME).join(table(spark, data_dir, "dim_customer_current").select("customer_id"), "customer_id", "left_semi")
+    held = ["customer_id", "city", "plan_tier", "account_status"]
+    assert rows_of_spark(then, held) == rows_of_spark(scd4_as_of(spark, data_dir), held)
+
+
+def test_erasure_can_be_repeated(spark, sf_small):
+    gone = upkeep.deleted_customers(table(spark, sf_small, "customer_stream"))
+    dim = table(spark, sf_small, "dim_customer_scd2")
+    once = upkeep.erase_personal_data(dim, gone)
+    assert rows_of_spark(once, dim.columns) != rows_of_spark(dim, dim.columns)
+    assert rows_of_spark(upkeep.erase_personal_data(once, gone), dim.columns) == rows_of_spark(once, dim.columns)
+
+
+def test_corrected_history_equals_loading_the_true_extract(spark, sf_small):
+    lost_plans = lambda extract: extract.withColumn("plan_tier", F.lit(None).cast("string"))  # deliberately damaged
+    corrected, compared = upkeep.correct_extract(spark, sf_small, 3, lost_plans)
+    version = list(upkeep.VERSION)
+    assert rows_of_spark(corrected, version) == rows_of_spark(scd2_daily_load(spark, sf_small), version)
+    assert corrected.count() == corrected.select("customer_key").distinct().count()
+    changes = {r["change"]: r["count"] for r in compared.groupBy("change").count().collect()}
+    assert changes["removed"] > changes["added"] > 0
+    stored = table(spark, sf_small, "dim_customer_scd2").select("customer_key", "customer_id")
+    assert stored.join(corrected, ["customer_key", "customer_id"], "left_anti").count() == compared.join(
+        stored, ["customer_key", "customer_id"]).where("change = 'removed'").count()
+    again = upkeep.carry_keys(corrected, scd2_daily_load(spark, sf_small))
+    assert again.where("change is not null").count() == 0
+    assert rows_of_spark(again, corrected.columns) == rows_of_spark(corrected, corrected.columns)
