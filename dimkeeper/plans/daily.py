@@ -316,9 +316,9 @@ def plan_mix_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = extracts(spark, data_dir)
     times = extract_times(snaps)
     stored = table(spark, data_dir, "dim_customer_scd2")
-    after_loads = scd2_daily_load(spark, data_dir)
+    (store, last, _), _, _ = run(spark, data_dir, JOBS["scd2_daily_load"])
     before = stored.where(valid_at(CUSTOMER_SCD2, times[0] - timedelta(microseconds=1)))
-    after = after_loads.where(valid_at(CUSTOMER_SCD2, times[-1]))
+    after = store.as_of(last, times[-1])
     b = before.select("plan_tier", "customer_id", F.lit(1).alias("_b"), F.lit(0).alias("_a"))
     a = after.select("plan_tier", "customer_id", F.lit(0).alias("_b"), F.lit(1).alias("_a"))
     per = b.unionByName(a).groupBy("plan_tier", "customer_id").agg(F.max("_b").alias("b"), F.max("_a").alias("a"))

@@ -13,34 +13,42 @@ the current partition of ``r``; both are partition filters, so a load reads
 only the current rows and the key column of the history.  A load writes its
 run with dynamic partition overwrite, so a retried run replaces exactly its
 own partitions.  Run ids must sort in load order (ISO timestamps do).
+
+Within a run, versions lie by the month in which they end (``ended``), so a read
+of the past skips all months before its instant.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from dimkeeper.operators.reads import scd2_as_of
 from dimkeeper.sources.io import read_source
+from dimkeeper.spec import DimSpec
 
 RUN = "run"
+ENDED = "ended"
 INITIAL_RUN = "0000"
 
 
 class VersionStore:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, flag: str = "is_current"):
-        self.spark, self.root, self.schema, self.flag = spark, root.rstrip("/"), schema, flag
-        others = [f for f in schema.fields if f.name != flag]
-        self._stored = StructType(others + [StructField(RUN, StringType()), schema[flag]])
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, spec: DimSpec = DimSpec()):
+        self.spark, self.root, self.schema, self.spec, self.flag = spark, root.rstrip("/"), schema, spec, spec.current_flag
+        others = [f for f in schema.fields if f.name != self.flag]
+        self._stored = StructType(others + [StructField(RUN, StringType()), schema[self.flag], StructField(ENDED, DateType())])
 
     def write_run(self, run_id: str, rows: DataFrame) -> None:
         """Write one load's rows (closed and current) as run ``run_id``."""
         out = rows.select(*[f.name for f in self.schema.fields if f.name != self.flag],
-                          F.lit(run_id).alias(RUN), F.coalesce(F.col(self.flag), F.lit(False)).alias(self.flag))
+                          F.lit(run_id).alias(RUN), F.coalesce(F.col(self.flag), F.lit(False)).alias(self.flag),
+                          F.trunc(self.spec.valid_to, "month").alias(ENDED))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN, self.flag).parquet(self.root))
+            .partitionBy(RUN, self.flag, ENDED).parquet(self.root))
 
     def _all(self) -> DataFrame:
         return read_source(self.spark, self.root, self._stored)
@@ -69,6 +77,12 @@ class VersionStore:
         """The whole dimension after ``run_id``."""
         return self.closed(run_id).unionByName(self.current(run_id))
 
+    def as_of(self, run_id: str, ts: datetime) -> DataFrame:
+        """Versions valid at ``ts``, from the dimension after ``run_id``."""
+        kept = (F.col(RUN) == run_id) | ((F.col(RUN) < run_id) & ~F.col(self.flag))
+        ended = F.col(ENDED).isNull() | (F.col(ENDED) >= F.lit(ts.date().replace(day=1)))
+        return scd2_as_of(self._all().where(kept & ended), ts, self.spec).select(*self.schema.fieldNames())
+
 
 class DeltaStore:
     """History to which every load only appends what it changed.

@@ -172,11 +172,12 @@ def test_version_merge_rejects_unknown_modes(spark):
 
 def test_append_only_store_equals_full_rewrite(spark, sf_small):
     from dimkeeper.plans import daily
-    from dimkeeper.plans.common import materialize, table
+    from dimkeeper.plans.common import materialize
 
     rewrite = daily.DailyJob(
         "rewrite",
-        lambda s, d: table(s, d, "dim_customer_scd2"),
+        ("dim_customer_scd2",),
+        lambda spark, existing: existing,
         lambda st, src, t: materialize(version_merge(st, src, CUSTOMER_SCD2, t), "rewrite"),
     )
     full, _, _ = daily.run(spark, sf_small, rewrite)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.asof import sliced
-from dimkeeper.operators.reads import scd2_lookup
+from dimkeeper.operators.reads import scd2_as_of, scd2_lookup
+from dimkeeper.plans import daily
 from dimkeeper.plans.common import table
 from dimkeeper.plans.facts import load_invoice_facts
 from dimkeeper.spec import DimSpec
@@ -66,3 +67,15 @@ def test_invoice_facts(spark, sf_mid, odd_dir, folder):
     later, same = load_invoice_facts(invoices, extended)  # facts lost, placeholders kept
     assert same.count() == extended.count()
     assert rows_of_spark(later, facts.columns) == rows_of_spark(facts, facts.columns)
+
+
+def test_reads_of_the_past_skip_months_that_ended_before(spark, sf_small):
+    store, last, _ = daily.run(spark, sf_small, daily.JOBS["scd2_daily_load"])[0]
+    whole = store.table(last)
+    for instant in (datetime(2023, 6, 15, 12), datetime(2024, 1, 1), datetime(2024, 3, 8, 6)):
+        then = store.as_of(last, instant)
+        assert rows_of_spark(then, then.columns) == rows_of_spark(scd2_as_of(whole, instant), then.columns)
+    then = store.as_of(last, datetime(2024, 3, 8, 6))
+    plan = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(then._jdf.queryExecution(), "formatted")
+    partition_filters = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+    assert "ended" in partition_filters and "2024-03-01" in partition_filters
