@@ -3,8 +3,8 @@
 Pages of one host are merged into a tree of element paths.  A node's importance
 is the entropy of its content and of its children's layout over the host's
 different pages, copies counting once: what every page repeats has next to none.  Elements that are menus,
-headers, adverts and the like by their tag or role go in any case, those by their
-class or id unless they hold the page's own article.
+headers, adverts and the like by their tag or role go in any case, forms and those
+named so by their class or id unless they hold the page's own article.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -28,7 +30,7 @@ INLINE = set(
 )
 #: Elements without main text, whatever their content.
 OUTSIDE = set(
-    "aside button canvas dialog footer form head header iframe input menu nav noscript object script select style svg "
+    "aside button canvas dialog footer head header iframe input menu nav noscript object script select style svg "
     "template textarea title".split()
 )
 OUTSIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -47,10 +49,17 @@ _ENDS |= {tag: ({"td", "th"}, {"tr", "table"}) for tag in ("td", "th")}
 GAMMA = 0.9
 
 
+@lru_cache(1 << 14)
+def _path(before: int, step: str) -> int:
+    """The hash of an element's path."""
+    path = blake2b(f"{before}/{step}".encode("utf-8", "surrogatepass"), digest_size=8)
+    return int.from_bytes(path.digest(), signed=True)
+
+
 class _Element:
     __slots__ = ("tag", "path", "outside", "main", "begin", "layout", "named", "before", "first_node")
 
-    def __init__(self, tag: str, path: str, outside: bool, main: bool, begin: int):
+    def __init__(self, tag: str, path: int, outside: bool, main: bool, begin: int):
         self.tag, self.path, self.outside, self.main, self.begin, self.layout = tag, path, outside, main, begin, []
         self.named, self.before, self.first_node = False, None, 0
 
@@ -59,14 +68,16 @@ class _Page(HTMLParser):
     """Reads a page into blocks of text outside of menus and the like.
 
     ``blocks`` holds (text, whether in an article, paths of the elements around);
-    ``nodes`` holds (path, content, layout) of every element that has text.
+    ``nodes`` holds (path, content, layout) of every element that has text.  A path
+    is the hash of its last step and the path before it.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, tuple[str, ...]]] = []
-        self.nodes: list[tuple[str, int, int]] = []
-        self._open = [_Element("", "", False, False, 0)]
+        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.nodes: list[tuple[int, int, int]] = []
+        self._open = [_Element("", 0, False, False, 0)]
+        self._open_tags: Counter = Counter()
         self._text: list[str] = []
         self._own_article = "main" if re.search(r"<main[\s/>]", html, re.IGNORECASE) else "article"
         self.feed(html)
@@ -86,6 +97,7 @@ class _Page(HTMLParser):
         if last.tag not in INLINE:
             self._end_block()
         self._open.pop()
+        self._open_tags[last.tag] -= 1
         if last.before is not None:
             self._end_named(last)
         if last.tag not in INLINE and not last.outside and len(self.blocks) > last.begin:
@@ -111,7 +123,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         ends, within = _ENDS.get(tag, ((), ()))
-        for i in range(len(self._open) - 1, 0, -1) if ends else ():
+        for i in range(len(self._open) - 1, 0, -1) if any(self._open_tags[end] for end in ends) else ():
             if self._open[i].tag in ends:
                 while len(self._open) > i:
                     self._end_last()
@@ -138,9 +150,11 @@ class _Page(HTMLParser):
         )
         step = tag + "".join(f".{name}" for name in re.sub(r"[0-9]+", "#", names).split())
         parent.layout.append(step)
-        new = _Element(tag, f"{parent.path}/{step}", outside, parent.main or tag in MAIN, len(self.blocks))
+        new = _Element(tag, _path(parent.path, step), outside, parent.main or tag in MAIN, len(self.blocks))
         self._open.append(new)
-        if not outside and tag not in ("html", "body") and not OUTSIDE_NAMES.isdisjoint(names.lower().split()):
+        self._open_tags[tag] += 1
+        is_named = tag == "form" or tag not in ("html", "body") and not OUTSIDE_NAMES.isdisjoint(names.lower().split())
+        if is_named and not outside:
             new.named, new.before, new.first_node = True, self._text, len(self.nodes)
             self._text = []
         if tag == self._own_article and not outside:
@@ -149,7 +163,7 @@ class _Page(HTMLParser):
                 element.named = False
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self._open) - 1, 0, -1):
+        for i in range(len(self._open) - 1, 0, -1) if self._open_tags[tag] else ():
             if self._open[i].tag == tag:
                 while len(self._open) > i:
                     self._end_last()
@@ -174,7 +188,7 @@ def _importance(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "path", "kind", "value", "n"])
 
     different = pages.select("host", "html", F.xxhash64("html").alias("page")).dropDuplicates(["host", "page"])
-    seen = different.select("host", "html").mapInPandas(run, "host string, path string, kind string, value long, n long")
+    seen = different.select("host", "html").mapInPandas(run, "host string, path long, kind string, value long, n long")
     values = seen.groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
     kinds = values.groupBy("host", "path", "kind").agg(
@@ -184,7 +198,7 @@ def _importance(pages: DataFrame) -> DataFrame:
     return kinds.groupBy("host", "path").agg(F.max("n").alias("pages"), F.sum(F.col("entropy") * share).alias("importance"))
 
 
-def main_text(html: str | None, unimportant: frozenset[str] = frozenset()) -> str:
+def main_text(html: str | None, unimportant: frozenset[int] = frozenset()) -> str:
     """The blocks of main text, joined by empty lines.
 
     If the page marks articles that have text, those are the main text.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import unicodedata
 
 import numpy as np
@@ -212,6 +213,17 @@ def test_names_keep_the_article():
     assert html.main_text(f"One <span class=ad>two{story}three</span> four").startswith("Story")
 
 
+def test_main_text_within_forms_and_deep_pages():
+    story = "<article><p>Story</article>"
+    assert html.main_text(f"<form><input name=a><label>Find</label>{story}<button>Go</button></form>") == "Story"
+    assert html.main_text(f"<form><label>Name</label></form>{story}<form>{story}</form>") == "Story"
+    assert html.main_text("<p>Story<form><label>Name</label><select><option>A</select></form>") == "Story"
+    depth = 20_000
+    started = time.monotonic()
+    assert html.main_text("<div>" * depth + "Story" + "</div></b>" * depth) == "Story"
+    assert time.monotonic() - started < 10
+
+
 def test_copies_leave_main_text(spark):
     page = lambda i: f"<div class=xa>Same on all</div><div class=xb><p>Text number {i}</p></div>"
     rows = [(i, "http://a.example", page(max(0, i - 84))) for i in range(100)]
