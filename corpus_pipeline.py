@@ -23,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents scored below ``MOST_TOXIC`` by a model of the labelled ones."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = toxicity.train(*labelled.sample(docs, labels, "toxic", F.lit(True)))
-    return labelled.score(docs, model.scores, into="_score").where(F.col("_score") < MOST_TOXIC).drop("_score")
+    score = max(docs.columns, key=len) + "_score"  # longer than any column, so it replaces none
+    return labelled.score(docs, model.scores, into=score).where(F.col(score) < MOST_TOXIC).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

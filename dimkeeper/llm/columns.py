@@ -13,11 +13,11 @@ from dimkeeper.llm.arrays import blocks
 _ROWS = 512
 
 
-def with_column(frame: DataFrame, source: str, into: str, kind: str, make: Callable[[list], pa.Array]) -> DataFrame:
+def with_column(frame: DataFrame, source: str, into: str, kind: str, make: Callable[[list], pa.Array], null: object = None) -> DataFrame:
     """Adds column ``into``, made from blocks of the values of ``source``.
 
-    Other columns pass through as they are; one named ``into`` is replaced.  A null
-    in ``source`` must have been filled, as sizes are taken of its values.  Only
+    Other columns pass through as they are; one named ``into`` is replaced.  ``make``
+    gets ``null`` in place of nulls; it must have a size if there are any.  Only
     a block's values are Python objects at a time, so memory doesn't depend on
     the size of Arrow's batches.
     """
@@ -28,7 +28,7 @@ def with_column(frame: DataFrame, source: str, into: str, kind: str, make: Calla
             at = batch.schema.get_field_index(source)
             for begin in range(0, batch.num_rows, _ROWS):
                 rows = batch.slice(begin, _ROWS)
-                values = rows.column(at).to_pylist()
+                values = [null if value is None else value for value in rows.column(at).to_pylist()]
                 for i, j in blocks(values):
                     part = rows.slice(i, j - i)
                     yield pa.RecordBatch.from_arrays([*part.columns, make(values[i:j])], [*part.schema.names, into])

@@ -41,7 +41,4 @@ def sample(
 
 def score(docs: DataFrame, scores: Callable[[Sequence[str]], np.ndarray], text_col: str = "text", into: str = "score") -> DataFrame:
     """Adds the score of every whole text; a null text counts as empty."""
-    return with_column(
-        docs.withColumn("_filled", F.coalesce(F.col(text_col), F.lit(""))), "_filled", into, "double",
-        lambda texts: pa.array(scores(texts)),
-    ).drop("_filled")
+    return with_column(docs, text_col, into, "double", lambda texts: pa.array(scores(texts)), null="")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from dimkeeper.llm import bpe, decontaminate, html, labelled, lines, pii, quality, secrets, simhash, toxicity, vectors
@@ -281,3 +282,13 @@ def test_scores_keep_rows(spark):
     assert sorted((r.doc_id is None, r.doc_id or 0, r.score) for r in rows) == [(False, 0, 1.0), (False, 1, 0.0), (False, 2, 0.0), (True, 0, 0.0)]
     labels = spark.createDataFrame([(0, 1), (1, None), (2, 0), (None, 1)], "doc_id long, toxic int")
     assert labelled.sample(docs, labels, "toxic", F.lit(True))[0] == ["a", ""]
+
+
+def test_scores_leave_null_texts_and_other_columns(spark):
+    rows = [(1, None, "a"), (2, "", "b"), (2, "four", None), (None, "four", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _filled string")
+    scored = labelled.score(docs, lambda texts: np.array([len(t) / 4 for t in texts]))
+    assert sorted(map(repr, scored.collect())) == sorted(
+        repr(Row(doc_id=i, text=t, _filled=f, score=len(t or "") / 4)) for i, t, f in rows
+    )
+    assert labelled.score(docs.limit(0), lambda texts: np.array([])).count() == 0
