@@ -1,31 +1,38 @@
 """Repeated lines across documents, up to a share of differing words.
 
+Lines that differ by few words have something in common, so most lines are ruled
+out first by what no other line has.
+
 Two lines are one edit apart if leaving out one word from each, or from the
-longer, gives the same words.  So every line sends the hashes of itself and of
-all variants with one word left out, equal hashes meet, and the pairs they name
-are checked word by word.  Only lines that share their first or last half with
-another line send variants: without that, no line is one edit away.
+longer, gives the same words; such lines share their first or last half.  Short
+lines that share a half with another line send the hashes of themselves and of all
+variants with one word left out, equal hashes meet, and the pairs they name are
+checked word by word.
 
 Long lines may differ by more words.  As many edits as ``most_edits`` allows leave
 ``SHARED_RUN`` words in a row untouched, so both lines choose one sequence of
-``GRAM`` words in that run, the one with the least hash.  Lines that chose the
-same sequence at a fitting place are compared whole: first with the earliest line
-of each sequence and length, which settles groups of near copies, then, if those
-are too different, with all earlier ones.
+``GRAM`` words in that run, the one with the least hash.  An edit changes at most
+``SHARED_RUN`` such runs, so a line with more runs whose choice no other line
+made is near to none.  Of the rest, lines that chose the same sequence at a fitting
+place are compared whole: first with the earliest line of each sequence and length,
+which settles groups of near copies, then, if those are too different, with all
+earlier ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from dimkeeper.llm.arrays import RollingHash, Words, blocks, code_points, mixed, runs
-from dimkeeper.llm.filters import BitTable, bit_table
+from dimkeeper.llm.filters import BitTable, bit_table, bits_for
 from dimkeeper.llm.graph import stored
 
 MIN_WORDS = 5
@@ -40,6 +47,10 @@ def most_edits(n_words: int) -> int:
     return max(1, (n_words - 5) // 10)
 
 
+#: The length of the shortest line that can be near to one of ``LONG`` words.
+LEAST_LONG = LONG - most_edits(LONG)
+
+
 class _Lines:
     """Lines of several texts that have enough words, with the hash of each one's words."""
 
@@ -60,83 +71,126 @@ class _Lines:
         self.rolling = RollingHash(words.hashes)
         self.hashes = self.rolling.slices(self.first, self.last)
 
-    def halves(self) -> list[np.ndarray]:
-        """Hashes of the halves of which lines one edit apart share one.
+    def short(self) -> np.ndarray:
+        return np.flatnonzero(self.last - self.first < LONG)
+
+    def halves(self, at: np.ndarray) -> np.ndarray:
+        """Hashes of the halves of which the lines ``at`` share one with any line one edit apart.
 
         For a pair whose shorter line has m words, that is the first or the last
         m // 2 words; a line can be the shorter one or the longer one.
         """
-        found = []
-        for shorter in (self.last - self.first, self.last - self.first - 1):
+        first, last, found = self.first[at], self.last[at], []
+        for shorter in (last - first, last - first - 1):
             half, salt = shorter // 2, shorter.astype(np.uint64) * np.uint64(2)
-            found.append(mixed(self.rolling.slices(self.first, self.first + half) + salt))
-            found.append(mixed(self.rolling.slices(self.last - half, self.last) + salt + np.uint64(1)))
-        return found
+            found.append(mixed(self.rolling.slices(first, first + half) + salt))
+            found.append(mixed(self.rolling.slices(last - half, last) + salt + np.uint64(1)))
+        return np.array(found)
 
     def spelled(self, at: np.ndarray, joined: str) -> list[str]:
         """The words of the lines ``at``, cut from the joined texts."""
         starts, ends = self.words.starts, self.words.ends
         return [joined[starts[a] : ends[b - 1]] for a, b in zip(self.first[at], self.last[at])]
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Chosen word sequences of long lines: the line, the place in it and the hash."""
-        at = np.flatnonzero(self.last - self.first >= LONG - most_edits(LONG))
+    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Chosen word sequences of long lines: the line, the place in it, the hash and how many runs chose it."""
+        at = np.flatnonzero(self.last - self.first >= LEAST_LONG)
         sizes = self.last[at] - self.first[at] - SHARED_RUN + 1
         window = np.arange(sizes.sum()) + np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes)
         begin = np.arange(max(0, len(self.words.hashes) - GRAM + 1))
         hashes = self.rolling.slices(begin, begin + GRAM)
         if not len(window):
-            return at, at, hashes[:0]
+            return at, at, hashes[:0], at
         least = np.argmin([hashes[window + i] for i in range(SHARED_RUN - GRAM + 1)], axis=0)
-        chosen = np.unique(window + least)
+        chosen, times = np.unique(window + least, return_counts=True)
         line = at[np.searchsorted(self.first[at], chosen, side="right") - 1]
-        return line, chosen - self.first[line], hashes[chosen]
+        return line, chosen - self.first[line], hashes[chosen], times
+
+    def promising(self, shared: BitTable) -> np.ndarray:
+        """Lines that can be near to another one, given the halves and sequences that several lines have."""
+        short = self.short()
+        found = short[shared.has(self.halves(short)).any(axis=0)]
+        line, _, gram, times = self.grams()
+        size = self.last - self.first
+        alone = np.bincount(line, np.where(shared.has(gram), 0, times), minlength=len(size))
+        longest = (10 * size - 5) // 9  # of the lines that can be near
+        few = alone <= SHARED_RUN * np.maximum(1, (longest - 5) // 10)
+        return np.union1d(found, np.flatnonzero(few & (size >= LEAST_LONG)))
 
 
 def _scan(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line that has enough words: where it is, its hash and those of its halves."""
+    """Every line that has enough words: where it is and its hash."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids, rows = batch["text"].tolist(), batch["id"].to_numpy(), batch["row"].to_numpy()
             for i, j in blocks(texts):
                 lines = _Lines(texts[i:j], min_words)
-                halves = {f"half{k}": h.view(np.int64) for k, h in enumerate(lines.halves())}
                 yield pd.DataFrame({
                     "id": ids[i:j][lines.text], "row": rows[i:j][lines.text], "line": lines.number,
-                    "hash": lines.hashes.view(np.int64), **halves,
+                    "hash": lines.hashes.view(np.int64),
                 })
 
     kind = docs.schema["id"].dataType.simpleString()
-    halves = ", ".join(f"half{k} long" for k in range(4))
-    return docs.mapInPandas(run, f"id {kind}, row long, line int, hash long, {halves}")
+    return docs.mapInPandas(run, f"id {kind}, row long, line int, hash long")
 
 
-def _variants(docs: DataFrame, wanted: BitTable, min_words: int) -> DataFrame:
-    """Wanted lines as they are (``dropped`` is -1, with ``words``) and with each word left out."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+def _from_lines(
+    frame: DataFrame, column: str, min_words: int, make: Callable[[_Lines, list[str]], Iterator[dict]], kind: str
+) -> DataFrame:
+    """Rows that ``make`` finds in the lines of blocks of texts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
+            texts = batch[column].tolist()
             for i, j in blocks(texts):
-                lines = _Lines(texts[i:j], min_words)
-                at = np.flatnonzero(shared.value.has(lines.hashes))
-                at = at[np.unique(lines.hashes[at], return_index=True)[1]]
-                if not len(at):
-                    continue
-                first, last, hashes = lines.first[at], lines.last[at], lines.hashes[at].view(np.int64)
-                spelled = lines.spelled(at, "\n".join(texts[i:j]))
-                yield pd.DataFrame({"variant": hashes, "dropped": -1, "hash": hashes, "words": spelled})
-                sizes = last - first
-                own = np.repeat(np.arange(len(at)), sizes)
-                word = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[own]
-                left = lines.rolling.without(first[own], last[own], word)
-                yield pd.DataFrame({
-                    "variant": left.view(np.int64), "dropped": word - first[own], "hash": hashes[own], "words": None,
-                })
+                for found in make(_Lines(texts[i:j], min_words), texts[i:j]):
+                    if len(found["hash"]):
+                        yield pd.DataFrame(found)
+
+    return frame.select(column).mapInPandas(run, kind)
+
+
+def _candidates(docs: DataFrame, known: DataFrame, min_words: int) -> tuple[DataFrame, Broadcast[BitTable]]:
+    """Lines that can be near to another one, once each, and the table of what several lines share.
+
+    Columns: ``hash``, ``size``, ``words`` and where the line occurs ``first``.
+    """
+
+    def parts(lines: _Lines, texts: list[str]) -> Iterator[dict]:
+        short = lines.short()
+        for half in lines.halves(short):
+            yield {"part": half.view(np.int64), "hash": lines.hashes[short].view(np.int64)}
+        line, _, gram, _ = lines.grams()
+        yield {"part": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64)}
+
+    found = _from_lines(docs, "text", min_words, parts, "part long, hash long")
+    met = found.groupBy("part").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    met = stored(met.where("low < high").select("part"), "shared-parts")
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(met, "part", bits_for(met.count())))
+
+    def promising(lines: _Lines, texts: list[str]) -> Iterator[dict]:
+        at = lines.promising(shared.value)
+        at = at[np.unique(lines.hashes[at], return_index=True)[1]]
+        words = lines.spelled(at, "\n".join(texts))
+        yield {"hash": lines.hashes[at].view(np.int64), "size": (lines.last - lines.first)[at], "words": words}
+
+    spelled = _from_lines(docs, "text", min_words, promising, "hash long, size int, words string")
+    once = spelled.groupBy("hash").agg(F.first("size").alias("size"), F.first("words").alias("words"))
+    return stored(once.join(known.select("hash", "first"), "hash"), "line-candidates"), shared
+
 
-    return docs.select("text").mapInPandas(run, "variant long, dropped int, hash long, words string")
+def _variants(lines: DataFrame, min_words: int) -> DataFrame:
+    """Lines with each word left out in turn."""
+
+    def left_out(lines: _Lines, texts: list[str]) -> Iterator[dict]:
+        sizes = lines.last - lines.first
+        own = np.repeat(np.arange(len(sizes)), sizes)
+        word = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + lines.first[own]
+        left = lines.rolling.without(lines.first[own], lines.last[own], word)
+        yield {"variant": left.view(np.int64), "dropped": word - lines.first[own], "hash": lines.hashes[own].view(np.int64)}
+
+    return _from_lines(lines, "words", min_words, left_out, "variant long, dropped int, hash long")
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -152,25 +206,17 @@ def _confirmed(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_one_edit(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
 
 
-def _near_lines(docs: DataFrame, known: DataFrame, min_words: int) -> DataFrame:
-    """Lines (``hash``) one edit away from a line that first occurs earlier."""
-    halves = known.select("hash", F.explode(F.array(*(f"half{k}" for k in range(4)))).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high")
-    wanted = halves.join(shared.select("half"), "half", "left_semi").select("hash")
-    variants = _variants(docs, bit_table(wanted, "hash"), min_words)
-    variants = stored(
-        variants.groupBy("variant", "dropped", "hash").agg(F.first("words", ignorenulls=True).alias("words")),
-        "line-variants",
-    )
-    first = known.select("hash", "first")
-    whole = variants.where("dropped = -1").select("hash", "words")
-    left_out = variants.where("dropped >= 0").select("variant", "dropped", "hash")
+def _near_lines(lines: DataFrame, min_words: int) -> DataFrame:
+    """Short lines (``hash``) one edit away from a line that first occurs earlier."""
+    lines = lines.where(F.col("size") < LONG)
+    left_out = stored(_variants(lines, min_words), "line-variants")
+    first = lines.select("hash", "first")
     same_place = left_out.groupBy("variant", "dropped").agg(F.min("hash").alias("a"), F.max("hash").alias("b"))
     meeting = left_out.join(same_place.where("a < b").select("variant", "dropped"), ["variant", "dropped"], "left_semi")
     dated = stored(meeting.join(first, "hash"), "line-meetings")
     earliest = dated.groupBy("variant", "dropped").agg(F.min(F.struct("first", "hash")).alias("e"))
     replaced = dated.join(earliest, ["variant", "dropped"]).select("hash", F.col("e.hash").alias("earlier"))
-    added = left_out.join(whole.select(F.col("hash").alias("shorter")), F.col("variant") == F.col("shorter"))
+    added = left_out.join(lines.select(F.col("hash").alias("shorter")), F.col("variant") == F.col("shorter"))
     dates = lambda name: first.select(F.col("hash").alias(name), F.col("first").alias(f"{name}_first"))
     added = added.select(F.col("hash").alias("longer"), "shorter").distinct()
     added = added.join(dates("longer"), "longer").join(dates("shorter"), "shorter")
@@ -180,6 +226,7 @@ def _near_lines(docs: DataFrame, known: DataFrame, min_words: int) -> DataFrame:
         F.when(is_later, F.col("shorter")).otherwise(F.col("longer")).alias("earlier"),
     )
     pairs = replaced.union(added).where("hash != earlier").distinct()
+    whole = lines.select("hash", "words")
     spelled = pairs.join(whole, "hash").join(
         whole.select(F.col("hash").alias("earlier"), F.col("words").alias("earlier_words")), "earlier"
     )
@@ -192,6 +239,8 @@ def within_edits(a: list[str], b: list[str], most: int) -> bool:
     For each number of edits, ``reach`` holds how far into ``a`` they get by the
     shift between the two.
     """
+    if (Counter(a) - Counter(b)).total() > most or (Counter(b) - Counter(a)).total() > most:
+        return False
     shift = len(b) - len(a)
     reach = {0: 0}
     for edits in range(most + 1):
@@ -216,52 +265,20 @@ def _near(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_edits(x, y, most_edits(max(len(x), len(y)))) for x, y in split], dtype=bool)
 
 
-def _grams(docs: DataFrame, shared: BitTable | None, min_words: int) -> DataFrame:
-    """Chosen word sequences of long lines; given a table of sequences, only those, with place and line length."""
-    known = docs.sparkSession.sparkContext.broadcast(shared)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for i, j in blocks(texts):
-                lines = _Lines(texts[i:j], min_words)
-                line, place, gram = lines.grams()
-                found = {"gram": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64)}
-                if known.value is None:
-                    yield pd.DataFrame(found)
-                    continue
-                found |= {"place": place, "size": (lines.last - lines.first)[line]}
-                yield pd.DataFrame(found)[known.value.has(gram)]
-
-    place = "" if shared is None else ", place int, size int"
-    return docs.select("text").mapInPandas(run, f"gram long, hash long{place}")
-
-
-def _spelled(docs: DataFrame, wanted: BitTable, min_words: int) -> DataFrame:
-    """Wanted lines with their words."""
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for i, j in blocks(texts):
-                lines = _Lines(texts[i:j], min_words)
-                at = np.flatnonzero(shared.value.has(lines.hashes))
-                at = at[np.unique(lines.hashes[at], return_index=True)[1]]
-                if len(at):
-                    words = lines.spelled(at, "\n".join(texts[i:j]))
-                    yield pd.DataFrame({"hash": lines.hashes[at].view(np.int64), "words": words})
-
-    return docs.select("text").mapInPandas(run, "hash long, words string")
+def _near_long_lines(lines: DataFrame, shared: Broadcast[BitTable], min_words: int) -> DataFrame:
+    """Long lines (``hash``) within ``most_edits`` of a line that first occurs earlier."""
+    lines = lines.where(F.col("size") >= LEAST_LONG)
 
+    def chosen(lines: _Lines, texts: list[str]) -> Iterator[dict]:
+        line, place, gram, _ = lines.grams()
+        known = shared.value.has(gram)
+        line, place, gram = line[known], place[known], gram[known]
+        size = (lines.last - lines.first)[line]
+        yield {"gram": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64), "place": place, "size": size}
 
-def _near_long_lines(docs: DataFrame, known: DataFrame, settled: DataFrame, min_words: int) -> DataFrame:
-    """Long lines (``hash``), not ``settled`` yet, within ``most_edits`` of a line that first occurs earlier."""
-    met = _grams(docs, None, min_words).groupBy("gram").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-    met = stored(met.where("low < high").select("gram"), "shared-sequences")
-    sent = _grams(docs, bit_table(met, "gram"), min_words).join(met, "gram", "left_semi")
+    sent = _from_lines(lines, "words", min_words, chosen, "gram long, hash long, place int, size int")
     sent = sent.groupBy("gram", "hash", "size").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    sent = stored(sent.join(known.select("hash", "first"), "hash"), "long-lines")
+    sent = stored(sent.join(lines.select("hash", "first"), "hash"), "long-lines")
     most = F.greatest(F.lit(1), F.floor((F.greatest("size", "earlier_size") - 5) / 10))
     # Words added before the sequence and after it make up the longer length; any further shift costs two edits.
     longer = F.col("size") - F.col("earlier_size")
@@ -273,18 +290,13 @@ def _near_long_lines(docs: DataFrame, known: DataFrame, settled: DataFrame, min_
     def confirmed(later: DataFrame, earlier: DataFrame) -> DataFrame:
         met = later.join(earlier.withColumnsRenamed(renamed).withColumnRenamed("gram", "g"), (F.col("gram") == F.col("g")) & fits)
         pairs = stored(met.select("hash", "earlier_hash").distinct(), "long-pairs")
-        whole = stored(
-            _spelled(docs, bit_table(pairs.select(F.explode(F.array("hash", "earlier_hash")).alias("hash")), "hash"), min_words)
-            .groupBy("hash").agg(F.first("words").alias("words")),
-            "long-words",
-        )
+        whole = lines.select("hash", "words")
         spelled = pairs.join(whole, "hash").join(whole.toDF("earlier_hash", "earlier_words"), "earlier_hash")
         return stored(spelled.where(_near("words", "earlier_words")).select("hash").distinct(), "near-long-lines")
 
-    open_ = sent.join(settled, "hash", "left_anti")
     earliest = sent.groupBy("gram", "size").agg(F.min(F.struct("first", "hash", "low", "high")).alias("e")).select("gram", "size", "e.*")
-    near = confirmed(open_, earliest)
-    return near.union(confirmed(open_.join(near, "hash", "left_anti"), sent))
+    near = confirmed(sent, earliest)
+    return near.union(confirmed(sent.join(near, "hash", "left_anti"), sent))
 
 
 def drop_repeated_lines(
@@ -304,12 +316,12 @@ def drop_repeated_lines(
     chosen = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lines = stored(_scan(chosen, min_words), "lines")
     known = stored(
-        lines.groupBy("hash", *(f"half{k}" for k in range(4)))
-        .agg(F.min(F.struct("id", "row", "line")).alias("first"), F.count("*").alias("n")),
+        lines.groupBy("hash").agg(F.min(F.struct("id", "row", "line")).alias("first"), F.count("*").alias("n")),
         "distinct-lines",
     )
-    near = stored(_near_lines(chosen, known, min_words), "near-lines")
-    near = near.union(_near_long_lines(chosen, known, near, min_words)).select("hash", F.lit(True).alias("near"))
+    candidates, shared = _candidates(chosen, known, min_words)
+    near = _near_lines(candidates, min_words).union(_near_long_lines(candidates, shared, min_words)).distinct()
+    near = near.withColumn("near", F.lit(True))
     judged = known.join(near, "hash", "left").where("near or n > 1").select("hash", F.when(F.isnull("near"), F.col("first")).alias("kept"))
     gone = (
         lines.select("hash", "id", "row", "line").join(stored(judged, "repeated-lines"), "hash")

@@ -16,6 +16,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from dimkeeper.llm import bpe, decontaminate, html, labelled, lines, pii, quality, secrets, simhash, toxicity, vectors
+from dimkeeper.llm.filters import BitTable
 from dimkeeper.llm.graph import components
 
 DOCS = "doc_id long, text string, spans string, score string"
@@ -171,6 +172,26 @@ def test_long_lines_differ_by_more_words(spark, vocabulary):
     assert found == {**expected, None: 0}
 
 
+def test_only_lines_with_enough_in_common_are_compared(vocabulary):
+    """A passage common to otherwise different long lines doesn't make them candidates."""
+    rng = random.Random(5)
+    passage, near = prose(rng, vocabulary, 12), prose(rng, vocabulary, 60).split()
+    texts = [f"{passage} {' '.join(f'own{i}x{k}' for k in range(200))}" for i in range(20)]
+    texts += [" ".join(near), " ".join([*near[:30], "other", *near[31:]]), "one two three four five", "one two three four six"]
+    found = lines._Lines(texts, lines.MIN_WORDS)
+    seen, twice = set(), set()
+    for i in range(len(texts)):
+        one = lines._Lines(texts[i : i + 1], lines.MIN_WORDS)
+        parts = {*one.grams()[2].tolist(), *one.halves(one.short()).ravel().tolist()}
+        twice |= seen & parts
+        seen |= parts
+    packed = np.zeros(1 << 21, dtype=np.uint8)
+    for part in twice:
+        slot = part & ((1 << 24) - 1)
+        packed[slot >> 3] |= 1 << (slot & 7)
+    assert found.promising(BitTable(packed)).tolist() == [20, 21, 22, 23]
+
+
 def test_one_word_edits():
     for a, b, near in (("a b c", "a x c", 1), ("a b", "a b c", 1), ("b c", "a b c", 1), ("a b", "b a", 0), ("a", "a b c", 0), ("a b", "a b", 1)):
         assert lines.within_one_edit(a.split(), b.split()) == bool(near)
