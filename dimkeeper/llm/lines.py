@@ -270,14 +270,18 @@ def _near_long_lines(lines: DataFrame, shared: Broadcast[BitTable], min_words: i
     lines = lines.where(F.col("size") >= LEAST_LONG)
 
     def chosen(lines: _Lines, texts: list[str]) -> Iterator[dict]:
-        line, place, gram, _ = lines.grams()
+        line, place, gram, times = lines.grams()
         known = shared.value.has(gram)
-        line, place, gram = line[known], place[known], gram[known]
+        line, place, gram, times = line[known], place[known], gram[known], times[known]
         size = (lines.last - lines.first)[line]
-        yield {"gram": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64), "place": place, "size": size}
+        yield {
+            "gram": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64), "place": place, "size": size, "times": times,
+        }
 
-    sent = _from_lines(lines, "words", min_words, chosen, "gram long, hash long, place int, size int")
-    sent = sent.groupBy("gram", "hash", "size").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    sent = _from_lines(lines, "words", min_words, chosen, "gram long, hash long, place int, size int, times int")
+    sent = sent.groupBy("gram", "hash", "size").agg(
+        F.min("place").alias("low"), F.max("place").alias("high"), F.sum("times").alias("times")
+    )
     sent = stored(sent.join(lines.select("hash", "first"), "hash"), "long-lines")
     most = F.greatest(F.lit(1), F.floor((F.greatest("size", "earlier_size") - 5) / 10))
     # Words added before the sequence and after it make up the longer length; any further shift costs two edits.
@@ -286,10 +290,13 @@ def _near_long_lines(lines: DataFrame, shared: Broadcast[BitTable], min_words: i
     too_early = F.least(longer, F.lit(0)) - F.col("high") + F.col("earlier_low")
     fits = (F.col("first") > F.col("earlier_first")) & (F.abs(longer) + 2 * F.greatest(too_late, too_early, F.lit(0)) <= most)
     renamed = {name: f"earlier_{name}" for name in ("hash", "low", "high", "size", "first")}
+    # Runs that no edit changes; a pair that has fewer in common is not near.
+    least = F.col("size") - SHARED_RUN + 1 - SHARED_RUN * most
 
     def confirmed(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        met = later.join(earlier.withColumnsRenamed(renamed).withColumnRenamed("gram", "g"), (F.col("gram") == F.col("g")) & fits)
-        pairs = stored(met.select("hash", "earlier_hash").distinct(), "long-pairs")
+        met = later.join(earlier.select("gram", *renamed).withColumnsRenamed({**renamed, "gram": "g"}), (F.col("gram") == F.col("g")) & fits)
+        common = met.groupBy("hash", "earlier_hash", least.alias("least")).agg(F.sum("times").alias("times"))
+        pairs = stored(common.where("times >= least").select("hash", "earlier_hash"), "long-pairs")
         whole = lines.select("hash", "words")
         spelled = pairs.join(whole, "hash").join(whole.toDF("earlier_hash", "earlier_words"), "earlier_hash")
         return stored(spelled.where(_near("words", "earlier_words")).select("hash").distinct(), "near-long-lines")
