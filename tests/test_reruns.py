@@ -82,3 +82,14 @@ def test_deltas_replace_by_unit(spark):
         assert {tuple(r) for r in store.current("3").collect()} == {r for r in rows if r[3]}
         assert {tuple(r) for r in store.table("1").collect()} == set(runs["1"])
         assert {tuple(r) for r in store.compacted("3", new_location(spark, "deltas")).table("3").collect()} == rows
+
+
+def test_delta_store_rows_are_shuffled_once_for_a_join_by_key(spark):
+    schema = "customer_id long, valid_from int, is_current boolean"
+    rows = spark.createDataFrame([(1, 1, True), (2, 1, True)], schema)
+    store = DeltaStore(spark, new_location(spark, "deltas"), rows.schema, ["customer_id", "valid_from"])
+    store.write_run("1", rows)
+    joined = store.current("1").hint("merge").join(spark.range(3).withColumnRenamed("id", "customer_id"), "customer_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # one for each side
+    assert joined.count() == 2
