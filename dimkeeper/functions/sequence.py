@@ -17,6 +17,10 @@ stitches neighbouring buckets back together:
 
 The result equals the plain window for any bucketing, because buckets are
 contiguous, non-overlapping slices of the ordering.
+
+With short timelines the summary is about as large as the rows themselves.
+``dealt_by_slice`` slices only the keys that have many rows, and shuffles the rows
+once for every step that follows on the same slices.
 """
 
 from __future__ import annotations
@@ -27,6 +31,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SLICE = "_seq_slice"
+#: Column of ``dealt_by_slice``, and the rows up to which a key has a single slice.
+SLICE = "_time_slice"
+MANY_ROWS = 10_000
+#: Rows of a long table that one task gets at most on average, whatever the session's number of shuffle partitions.
+TASK_ROWS = 250_000
+
+
+def dealt_by_slice(
+    rows: DataFrame, keys: Sequence[str], time_col: str, counted: DataFrame | None = None,
+    piece: Column | None = None, many: int = MANY_ROWS, total: int = 0,
+) -> DataFrame:
+    """``rows`` with the slice of their key's timeline in column ``SLICE``, dealt out by it.
+
+    A key with more than ``many`` rows has a slice per ``piece`` of time (default: the
+    calendar week of ``time_col``), any other key has one.  ``counted`` may name a
+    cheaper table with at least the rows of each key, to count those.  With ``total``,
+    the number of rows, there are enough tasks for none to hold very many."""
+    from dimkeeper.sources.io import write_full
+
+    counted, piece = rows if counted is None else counted, F.to_date(F.date_trunc("week", time_col)) if piece is None else piece
+    names = [f"_long{i}" for i in range(len(keys))]
+    per_key = counted.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)]).agg(F.count(F.lit(1)).alias("_rows"))
+    # Written, so that later steps don't count again; at most one in ``many`` rows.
+    long_keys = F.broadcast(write_full(per_key.where(F.col("_rows") > many), name="long-timelines"))
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    part = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.when(F.col("_rows").isNotNull(), piece).alias("slice"))
+    sliced, tasks = rows.join(long_keys, same, "left").withColumn(SLICE, part).drop("_rows", *names), total // TASK_ROWS
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")):
+        return sliced.repartition(tasks, SLICE)
+    return sliced.repartition(SLICE)
 
 
 def with_neighbours(
@@ -39,7 +73,7 @@ def with_neighbours(
     next: str | None = None,
     position: str | None = None,
     running: dict[str, str] | None = None,
-    bucket: Column | None | bool = True,
+    bucket: Column | str | None | bool = True,
 ) -> DataFrame:
     """Add ``prev`` / ``next`` (struct of ``values`` of the neighbouring row, or
     NULL at the ends), ``position`` (1-based int) and ``running`` sums
@@ -48,7 +82,8 @@ def with_neighbours(
     key.
 
     ``bucket``: a Column that is monotone in ``order`` (default: the calendar
-    week of ``order[0]``); ``False`` uses one plain window per key.
+    week of ``order[0]``); ``SLICE`` for rows from ``dealt_by_slice``, which are then
+    not shuffled again; ``False`` uses one plain window per key.
     """
     keys, order, values = list(keys), list(order), list(values)
     row = F.struct(*[F.col(c) for c in values])
@@ -67,11 +102,15 @@ def with_neighbours(
             out = out.withColumn(name, F.sum(col).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         return out
 
-    bcol = F.to_date(F.date_trunc("week", F.col(order[0]))) if bucket is True else bucket
     # Structs compare NULL fields as equal, so one plain key column serves the
     # window, the summary and the join, and the rows are shuffled once.
-    d = df.withColumn(_SLICE, F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)], bcol.alias("slice")))
-    w = Window.partitionBy(_SLICE).orderBy(*ordering)
+    if isinstance(bucket, str):
+        part, d = bucket, df
+    else:
+        bcol = F.to_date(F.date_trunc("week", F.col(order[0]))) if bucket is True else bucket
+        part = _SLICE
+        d = df.withColumn(part, F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)], bcol.alias("slice")))
+    w = Window.partitionBy(part).orderBy(*ordering)
     d = d.withColumn("_seq_p", F.lag(row).over(w)).withColumn("_seq_n", F.lead(row).over(w))
     if position:
         d = d.withColumn("_seq_r", F.row_number().over(w))
@@ -81,15 +120,15 @@ def with_neighbours(
         d = d.withColumn(f"_seq_s{i}", F.sum(col).over(upto))
 
     okey = F.struct(*[F.col(c) for c in order])
-    summary = d.groupBy(_SLICE).agg(
+    summary = d.groupBy(part).agg(
         F.min_by(row, okey).alias("_seq_first"),
         F.max_by(row, okey).alias("_seq_last"),
         F.count(F.lit(1)).alias("_seq_cnt"),
         *[F.sum(col).alias(f"_seq_t{i}") for i, col in enumerate(running.values())],
     )
-    ws = Window.partitionBy(*[F.col(f"{_SLICE}.k{i}") for i in range(len(keys))]).orderBy(F.col(f"{_SLICE}.slice").asc())
+    ws = Window.partitionBy(*[F.col(f"{part}.k{i}") for i in range(len(keys))]).orderBy(F.col(f"{part}.slice").asc())
     summary = summary.select(
-        _SLICE,
+        part,
         F.lag("_seq_last").over(ws).alias("_seq_bp"),
         F.lead("_seq_first").over(ws).alias("_seq_bn"),
         F.coalesce(
@@ -100,7 +139,7 @@ def with_neighbours(
             for i in range(len(running))
         ],
     )
-    d = d.join(summary, _SLICE, "left")
+    d = d.join(summary, part, "left")
     sel = [F.col(c) for c in df.columns]
     if prev:
         sel.append(F.coalesce(F.col("_seq_p"), F.col("_seq_bp")).alias(prev))

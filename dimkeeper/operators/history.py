@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimkeeper.functions.hashing import hashdiff
-from dimkeeper.functions.sequence import with_neighbours
+from dimkeeper.functions.sequence import SLICE, dealt_by_slice, with_neighbours
 from dimkeeper.operators.dedup import dedup_latest
 from dimkeeper.spec import DimSpec
 
@@ -29,7 +29,7 @@ def versions_from_events(
     spec: DimSpec,
     time_col: str,
     delete_col: str | None = None,
-    bucket: Column | bool = True,
+    bucket: Column | str | bool = True,
     drop_repeats: bool = True,
 ) -> DataFrame:
     """Versions from events with one row per (key, time).
@@ -77,12 +77,20 @@ def scd2_backfill(
     time_col: str = "observed_at",
     seq_col: str = "observation_id",
     bucket: Column | bool = True,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Full Type 2 history of every key from a dated observation log.
 
-    Arrival order, late rows and redeliveries do not change the result."""
-    obs = latest_observation(log, spec, time_col, seq_col)
-    ev = obs.select(*spec.keys, time_col, *spec.tracked)
+    Arrival order, late rows and redeliveries do not change the result.  By default
+    the log is shuffled once, and only keys with many rows are sliced (``counted`` is
+    passed on to ``dealt_by_slice``)."""
+    if bucket is True:
+        bucket, counted = SLICE, log if counted is None else counted
+        events = log.select(*spec.keys, time_col, seq_col, *spec.tracked)
+        dealt = dealt_by_slice(events, spec.keys, time_col, counted, total=counted.count())
+        ev = dedup_latest(dealt, [SLICE, time_col], [F.col(seq_col).desc_nulls_last()]).drop(seq_col)
+    else:
+        ev = latest_observation(log, spec, time_col, seq_col).select(*spec.keys, time_col, *spec.tracked)
     return versions_from_events(ev, spec, time_col, bucket=bucket)
 
 
@@ -100,7 +108,8 @@ def rebuild_keys(
     ``log`` is every observation received so far (including the new batch)."""
     keys = list(spec.keys)
     t = touched.select(*keys).distinct()
-    rebuilt = scd2_backfill(log.join(t, keys, "left_semi"), spec, time_col, seq_col)
+    received = log.join(t.hint("shuffle_hash"), keys, "left_semi")  # holds the keys in memory, and doesn't sort the log
+    rebuilt = scd2_backfill(received, spec, time_col, seq_col, counted=log)
     kept = history.join(t, keys, "left_anti").select(*history.columns)
     return kept.unionByName(rebuilt.select(*history.columns))
 
