@@ -142,7 +142,10 @@ def scd2_late_arriving(
 
     # Events per key in order of time: a soft delete (0), a stored version (1), a late row (2).
     at, digest = F.col(time_col), hashdiff(spec.tracked)
-    following = with_neighbours(old, keys, [vf, spec.surrogate_key], [vf], next="_n")
+    counted = dim.select(*keys).unionByName(late.select(*keys))
+    old = dealt_by_slice(old, keys, vf, counted)
+    following = with_neighbours(old, keys, [vf, spec.surrogate_key], [vf], next="_n", bucket=SLICE)
+    old = old.drop(SLICE)
     gap = (F.col(vt) > F.col(vf)) & (F.col("_n").isNull() | (F.col(vt) < F.col("_n." + vf)))
     deletes = following.where(gap).select(*keys, F.col(vt).alias(time_col), F.lit(0).alias("_kind"))
     stored = old.withColumns({time_col: F.col(vf), "_kind": F.lit(1), "_digest": digest})
@@ -152,9 +155,9 @@ def scd2_late_arriving(
     )
     events = stored.unionByName(added, allowMissingColumns=True).unionByName(deletes, allowMissingColumns=True)
     order, values = [time_col, "_kind", spec.surrogate_key], [time_col, "_kind", "_digest"]
-    events = with_neighbours(events, keys, order, values, prev="_p")
+    events = with_neighbours(dealt_by_slice(events, keys, time_col, counted), keys, order, values, prev="_p", bucket=SLICE)
     repeat = (F.col("_kind") == 2) & F.coalesce((F.col("_p._kind") > 0) & (F.col("_p._digest") == F.col("_digest")), F.lit(False))
-    events = with_neighbours(events.where(~repeat).drop("_p"), keys, order, values, prev="_p", next="_n")
+    events = with_neighbours(events.where(~repeat).drop("_p"), keys, order, values, prev="_p", next="_n", bucket=SLICE)
     same_as = lambda side, kind: F.coalesce(
         (F.col(f"{side}._kind") == kind) & (F.col(f"{side}._digest") == F.col("_digest")), F.lit(False)
     )

@@ -55,3 +55,20 @@ def test_tasks_grow_with_the_log(spark, monkeypatch):
     assert dealt.select(sequence.SLICE).distinct().count() == 2 * len({(START + timedelta(days=i)).isocalendar()[:2] for i in range(240)})
     whole = sequence.dealt_by_slice(obs, ["customer_id"], "observed_at")
     assert whole.select(sequence.SLICE).distinct().count() == 2
+
+
+def test_late_rows_are_shuffled_less_and_slotted_alike(spark, monkeypatch):
+    obs = _log(spark, days=60)
+    dim = spark.createDataFrame(
+        [(k + 1, k, "a@x", "city 9", "free", "active", "", START, None, True, START) for k in (0, 1)],
+        "customer_key long, customer_id long, email string, city string, plan_tier string, account_status string,"
+        "hashdiff string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, dbt_created_at timestamp_ntz",
+    ).select(*DIM_SCD2.fieldNames())
+    found = []
+    for many in (5, 10_000):
+        _slices(monkeypatch, many)
+        rows = history.scd2_late_arriving(dim, obs, CUSTOMER_SCD2, START)
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        assert sequence.SLICE in plan and "_seq_slice" not in plan  # the latter slices every timeline, however short
+        found.append(Counter(rows.drop("customer_key").collect()))
+    assert found[0] == found[1] and len(found[0]) > 60
