@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimkeeper.operators.checks import check_idempotent
+from dimkeeper.operators.scd2 import version_merge
 from dimkeeper.plans import daily
-from dimkeeper.plans.common import dimension, extract_times, extracts
+from dimkeeper.plans.common import deal_extracts, dimension, extract_times, extracts, staged_at
+from dimkeeper.sources.schemas import DIM_SCD2
 from dimkeeper.sources.storage import new_location
-from dimkeeper.sources.versions import DeltaStore
+from dimkeeper.sources.versions import DeltaStore, VersionStore
+from dimkeeper.spec import CUSTOMER_SCD2
 
 
 def test_no_job_changes_rows_on_a_rerun(spark, sf_small):
@@ -91,5 +94,22 @@ def test_delta_store_rows_are_shuffled_once_for_a_join_by_key(spark):
     store.write_run("1", rows)
     joined = store.current("1").hint("merge").join(spark.range(3).withColumnRenamed("id", "customer_id"), "customer_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 2  # one for each side
+    assert plan.count("Exchange") == 1  # only for the other side
     assert joined.count() == 2
+
+
+def test_loads_shuffle_neither_stored_versions_nor_extracts(spark):
+    day = datetime(2024, 1, 2)
+    extract = spark.createDataFrame(
+        [(i, f"e{i}", "A", "free", "active", day, day) for i in range(1, 9)],
+        "customer_id long, email string, city string, plan_tier string, account_status string, updated_at timestamp_ntz, snapshot_ts timestamp_ntz",
+    )
+    store = VersionStore(spark, new_location(spark, "versions"), DIM_SCD2)
+    store.write_run("1", version_merge(spark.createDataFrame([], DIM_SCD2), extract.where("customer_id < 8"), CUSTOMER_SCD2, day))
+    staged = staged_at(deal_extracts(extract.where("customer_id > 1"), True), day)
+    merged = version_merge(store.current("1"), staged, CUSTOMER_SCD2, datetime(2024, 1, 3), keep_closed=False, key_floor=1 << 20)
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    store.write_run("2", merged)
+    assert sorted(r.customer_id for r in store.current("2").collect()) == list(range(2, 9))
+    assert [r.customer_id for r in store.closed("2").collect()] == [1]
+    assert [r.customer_id for r in store.as_of("2", day).collect() if r.customer_id in (1, 8)] == [1]
