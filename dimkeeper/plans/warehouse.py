@@ -9,7 +9,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimkeeper.plans.common import SNAP, dimension, extract_times, stage_extracts, staged_at
+from dimkeeper.plans.common import SNAP, deal_extracts, dimension, extract_times, stage_extracts, staged_at
 from dimkeeper.plans.daily import JOBS
 from dimkeeper.sources.catalog import (
     applied_through, ensure_schema, read_named_source, register_source, write_named,
@@ -55,6 +55,7 @@ def refresh(spark: SparkSession, schema: str, initial: Callable[[str], DataFrame
     if first is None:
         return
     staged = stage_extracts(snaps.where(F.col(SNAP) >= F.lit(first).cast("timestamp_ntz")))
+    by_bucket = deal_extracts(staged, True)
 
     def run(job: str) -> None:
         tables, new = names[job], [t for t in times if ends[job] is None or t > ends[job]]
@@ -64,7 +65,7 @@ def refresh(spark: SparkSession, schema: str, initial: Callable[[str], DataFrame
         stored = [initial(t) for t in JOBS[job].stored] if ends[job] is None else _stored_tables(spark, tables)[order]
         state = load.begin(spark, *stored)
         for t in new:
-            state = load.step(state, staged_at(staged, t), t)
+            state = load.step(state, staged_at(by_bucket if load.by_bucket else staged, t), t)
         for name, rows in zip(tables, load.kept(state)[order]):
             write_named(rows, name, new[-1])
 
