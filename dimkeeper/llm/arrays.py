@@ -7,6 +7,7 @@ memory depends on the block (or the longest single text), not on the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence, Sized
+from functools import lru_cache
 
 import numpy as np
 
@@ -54,6 +55,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _spread(values: np.ndarray) -> np.ndarray:
+    return mixed(values.astype(np.uint64) + np.uint64(1))
+
+
+@lru_cache(maxsize=1)
+def _spread_codes() -> np.ndarray:
+    """What ``_spread`` makes of every code point."""
+    return _spread(np.arange(0x110000))
+
+
 _POWERS: list[np.ndarray] = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -68,12 +79,16 @@ def _powers(n: int) -> list[np.ndarray]:
 
 
 class RollingHash:
-    """64-bit hashes of any slices of a sequence, from one pass over it."""
+    """64-bit hashes of any slices of a sequence, from one pass over it.
+
+    ``are_codes`` says that the values are code points, which are looked up instead of mixed.
+    """
 
-    def __init__(self, values: np.ndarray):
+    def __init__(self, values: np.ndarray, are_codes: bool = False):
         powers, self._inverse = _powers(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
-        np.cumsum(mixed(values.astype(np.uint64) + np.uint64(1)) * powers[: len(values)], out=self._sums[1:])
+        spread = _spread_codes()[values] if are_codes else _spread(values)
+        np.cumsum(spread * powers[: len(values)], out=self._sums[1:])
 
     def slices(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
@@ -90,7 +105,7 @@ class Words:
 
     def __init__(self, codes: np.ndarray, text_starts: np.ndarray, inside: np.ndarray):
         self.starts, self.ends = runs(inside)
-        self.hashes = RollingHash(codes).slices(self.starts, self.ends)
+        self.hashes = RollingHash(codes, are_codes=True).slices(self.starts, self.ends)
         self.text = np.searchsorted(text_starts, self.starts, side="right") - 1
         self.first = np.searchsorted(self.starts, text_starts)
         self.counts = np.diff(np.append(self.first, len(self.starts)))

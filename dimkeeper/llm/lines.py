@@ -9,23 +9,26 @@ lines that share a half with another line send the hashes of themselves and of a
 variants with one word left out, equal hashes meet, and the pairs they name are
 checked word by word.
 
-Long lines may differ by more words.  As many edits as ``most_edits`` allows leave
-``SHARED_RUN`` words in a row untouched, so both lines choose one sequence of
-``GRAM`` words in that run, the one with the least hash.  An edit changes at most
-``SHARED_RUN`` such runs, so a line with more runs whose choice no other line
-made is near to none.  Of the rest, lines that chose the same sequence at a fitting
-place are compared whole: first with the earliest line of each sequence and length,
-which settles groups of near copies, then, if those are too different, with all
-earlier ones.
+Long lines may differ by more words.  An edit changes at most ``GRAM`` sequences of
+``GRAM`` words, so a line with more sequences that no other line has is near to none.
+What is left is compared by its rarest words: of lines that differ by k words, each has
+all but k of its words in common with the other, so at least ``ALIKE`` of the
+k + ``ALIKE`` rarest ones of both are the same.  A passage that many otherwise different
+lines hold is thus no reason to compare them.  Such pairs are compared whole: first with
+the earliest line of each word and length, which settles groups of near copies, then, if
+those are too different, with all earlier ones.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +39,11 @@ from dimkeeper.llm.filters import BitTable, bit_table, bits_for
 from dimkeeper.llm.graph import stored
 
 MIN_WORDS = 5
-SHARED_RUN = 8
 GRAM = 5
+#: Words that two near lines must have in common among their rarest ones.
+ALIKE = 6
+#: Bits of a word's hash by which its occurrences are counted.
+COUNT_BITS = 16
 #: The length from which lines may differ by more than one word.
 LONG = 25
 
@@ -50,6 +56,13 @@ def most_edits(n_words: int) -> int:
 #: The length of the shortest line that can be near to one of ``LONG`` words.
 LEAST_LONG = LONG - most_edits(LONG)
 
+#: Characters scanned at a time; few enough for the arrays to stay in the processor's cache.
+SCANNED_CHARS = 1 << 17
+#: Bits by which parts of lines are told apart: 12 for the bucket and 31 within it.
+PART_BITS = 43
+#: Parts packed at a time, about.
+PACKED_PARTS = 1 << 20
+
 
 class _Lines:
     """Lines of several texts that have enough words, with the hash of each one's words."""
@@ -92,30 +105,35 @@ class _Lines:
         starts, ends = self.words.starts, self.words.ends
         return [joined[starts[a] : ends[b - 1]] for a, b in zip(self.first[at], self.last[at])]
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Chosen word sequences of long lines: the line, the place in it, the hash and how many runs chose it."""
+    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All sequences of ``GRAM`` words in long lines: the line, the place in it and the hash."""
         at = np.flatnonzero(self.last - self.first >= LEAST_LONG)
-        sizes = self.last[at] - self.first[at] - SHARED_RUN + 1
-        window = np.arange(sizes.sum()) + np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes)
-        begin = np.arange(max(0, len(self.words.hashes) - GRAM + 1))
-        hashes = self.rolling.slices(begin, begin + GRAM)
-        if not len(window):
-            return at, at, hashes[:0], at
-        least = np.argmin([hashes[window + i] for i in range(SHARED_RUN - GRAM + 1)], axis=0)
-        chosen, times = np.unique(window + least, return_counts=True)
-        line = at[np.searchsorted(self.first[at], chosen, side="right") - 1]
-        return line, chosen - self.first[line], hashes[chosen], times
+        sizes = self.last[at] - self.first[at] - GRAM + 1
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        line = np.repeat(at, sizes)
+        begin = place + self.first[line]
+        return line, place, self.rolling.slices(begin, begin + GRAM)
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """What a line has in common with any near one, by line and hash; copies count once."""
+        once = np.zeros(len(self.hashes), dtype=bool)
+        once[np.unique(self.hashes, return_index=True)[1]] = True
+        short = np.flatnonzero(once & (self.last - self.first < LONG))
+        halves = self.halves(short)
+        line, _, gram = self.grams()
+        line, gram = line[once[line]], gram[once[line]]
+        return np.concatenate([np.tile(short, len(halves)), line]), np.concatenate([halves.ravel(), gram])
 
     def promising(self, shared: BitTable) -> np.ndarray:
         """Lines that can be near to another one, given the halves and sequences that several lines have."""
         short = self.short()
         found = short[shared.has(self.halves(short)).any(axis=0)]
-        line, _, gram, times = self.grams()
         size = self.last - self.first
-        alone = np.bincount(line, np.where(shared.has(gram), 0, times), minlength=len(size))
-        longest = (10 * size - 5) // 9  # of the lines that can be near
-        few = alone <= SHARED_RUN * np.maximum(1, (longest - 5) // 10)
-        return np.union1d(found, np.flatnonzero(few & (size >= LEAST_LONG)))
+        long = np.flatnonzero(size >= LEAST_LONG)
+        line, _, gram = self.grams()
+        alone = np.bincount(line[~shared.has(gram)], minlength=len(size))[long]
+        longest = (10 * size[long] - 5) // 9  # of the lines that can be near
+        return np.union1d(found, long[alone <= GRAM * np.maximum(1, (longest - 5) // 10)])
 
 
 def _scan(docs: DataFrame, min_words: int) -> DataFrame:
@@ -124,7 +142,7 @@ def _scan(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids, rows = batch["text"].tolist(), batch["id"].to_numpy(), batch["row"].to_numpy()
-            for i, j in blocks(texts):
+            for i, j in blocks(texts, SCANNED_CHARS):
                 lines = _Lines(texts[i:j], min_words)
                 yield pd.DataFrame({
                     "id": ids[i:j][lines.text], "row": rows[i:j][lines.text], "line": lines.number,
@@ -143,7 +161,7 @@ def _from_lines(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch[column].tolist()
-            for i, j in blocks(texts):
+            for i, j in blocks(texts, SCANNED_CHARS):
                 for found in make(_Lines(texts[i:j], min_words), texts[i:j]):
                     if len(found["hash"]):
                         yield pd.DataFrame(found)
@@ -151,23 +169,68 @@ def _from_lines(
     return frame.select(column).mapInPandas(run, kind)
 
 
-def _candidates(docs: DataFrame, known: DataFrame, min_words: int) -> tuple[DataFrame, Broadcast[BitTable]]:
-    """Lines that can be near to another one, once each, and the table of what several lines share.
+def _packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Different parts of lines as sorted numbers by bucket, odd if several of these lines have the part."""
+    lines = np.cumsum([0, *(line[-1] + 1 if len(line) else 0 for line, _ in parts)])
+    line = np.concatenate([line + n for n, (line, _) in zip(lines, parts)]).astype(np.uint64)
+    keys = np.sort(np.concatenate([part for _, part in parts]) << np.uint64(64 - PART_BITS) | line)
+    part = keys >> np.uint64(64 - PART_BITS)
+    first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+    last = np.append(first[1:], len(part)) - 1
+    part, several = part[first], keys[first] != keys[last]
+    bucket = part >> np.uint64(31)
+    begin = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]))
+    numbers = (part << np.uint64(1) | several).astype(np.uint32).tobytes()
+    ends = np.append(4 * begin, len(numbers)).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends), pa.py_buffer(numbers)])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[begin].astype(np.int32)), packed], ["bucket", "parts"])
 
-    Columns: ``hash``, ``size``, ``words`` and where the line occurs ``first``.
+
+def _shared_parts(docs: DataFrame, min_words: int) -> DataFrame:
+    """The last ``PART_BITS`` bits of the hash of each ``part`` that several lines have, or copies of one line.
+
+    A text has about as many parts as words, so they are sent as packed numbers.
     """
 
-    def parts(lines: _Lines, texts: list[str]) -> Iterator[dict]:
-        short = lines.short()
-        for half in lines.halves(short):
-            yield {"part": half.view(np.int64), "hash": lines.hashes[short].view(np.int64)}
-        line, _, gram, _ = lines.grams()
-        yield {"part": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64)}
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for i, j in blocks(texts, SCANNED_CHARS):
+                held.append(_Lines(texts[i:j], min_words).parts())
+                size += len(held[-1][0])
+                if size >= PACKED_PARTS:
+                    yield _packed(held)
+                    held, size = [], 0
+        if size:
+            yield _packed(held)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for bucket, group in groupby(rows, itemgetter(0)):
+            numbers = np.sort(np.frombuffer(b"".join(parts for _, parts in group), dtype=np.uint32))
+            part = numbers >> np.uint32(1)
+            again = np.append(False, part[1:] == part[:-1])
+            found = np.unique(part[again | (numbers & np.uint32(1)).astype(bool)]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found | bucket << 31)], ["part"])
+
+    packed = docs.select("text").mapInArrow(pack, "bucket int, parts binary")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "part long")
+
+
+def _shared(docs: DataFrame, min_words: int) -> Broadcast[BitTable]:
+    """The table of ``_shared_parts``."""
+    met = stored(_shared_parts(docs, min_words), "shared-parts")
+    return docs.sparkSession.sparkContext.broadcast(bit_table(met, "part", bits_for(met.count())))
+
+
+def _candidates(docs: DataFrame, known: DataFrame, min_words: int) -> DataFrame:
+    """Lines that can be near to another one, once each.
+
+    Columns: ``hash``, ``size``, ``words`` and where the line occurs ``first``.
+    """
 
-    found = _from_lines(docs, "text", min_words, parts, "part long, hash long")
-    met = found.groupBy("part").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-    met = stored(met.where("low < high").select("part"), "shared-parts")
-    shared = docs.sparkSession.sparkContext.broadcast(bit_table(met, "part", bits_for(met.count())))
+    shared = _shared(docs, min_words)
 
     def promising(lines: _Lines, texts: list[str]) -> Iterator[dict]:
         at = lines.promising(shared.value)
@@ -177,7 +240,15 @@ def _candidates(docs: DataFrame, known: DataFrame, min_words: int) -> tuple[Data
 
     spelled = _from_lines(docs, "text", min_words, promising, "hash long, size int, words string")
     once = spelled.groupBy("hash").agg(F.first("size").alias("size"), F.first("words").alias("words"))
-    return stored(once.join(known.select("hash", "first"), "hash"), "line-candidates"), shared
+    once = stored(once, "promising-lines")
+    # Among these, copies no longer count, nor does what they share with lines that are ruled out.
+    among = _shared(once.select(F.col("words").alias("text")), min_words)
+
+    def still(lines: _Lines, texts: list[str]) -> Iterator[dict]:
+        yield {"hash": lines.hashes[lines.promising(among.value)].view(np.int64)}
+
+    left = _from_lines(once, "words", min_words, still, "hash long").join(known.select("hash", "first"), "hash")
+    return stored(once.join(left, "hash"), "line-candidates")
 
 
 def _variants(lines: DataFrame, min_words: int) -> DataFrame:
@@ -265,43 +336,65 @@ def _near(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([within_edits(x, y, most_edits(max(len(x), len(y)))) for x, y in split], dtype=bool)
 
 
-def _near_long_lines(lines: DataFrame, shared: Broadcast[BitTable], min_words: int) -> DataFrame:
+def _word_counts(lines: DataFrame) -> np.ndarray:
+    """How often words occur in the lines, by the last ``COUNT_BITS`` bits of their hashes."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            texts = batch["words"].tolist()
+            for i, j in blocks(texts, SCANNED_CHARS):
+                total += np.bincount(_slots(_Lines(texts[i:j], 1).words.hashes), minlength=len(total))
+        slot = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slot, "n": total[slot]})
+
+    found = lines.select("words").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    counts[found["slot"]] = found["n"]
+    return counts
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+
+
+def _near_long_lines(lines: DataFrame, min_words: int) -> DataFrame:
     """Long lines (``hash``) within ``most_edits`` of a line that first occurs earlier."""
     lines = lines.where(F.col("size") >= LEAST_LONG)
+    counts = lines.sparkSession.sparkContext.broadcast(_word_counts(lines))
 
-    def chosen(lines: _Lines, texts: list[str]) -> Iterator[dict]:
-        line, place, gram, times = lines.grams()
-        known = shared.value.has(gram)
-        line, place, gram, times = line[known], place[known], gram[known], times[known]
-        size = (lines.last - lines.first)[line]
-        yield {
-            "gram": gram.view(np.int64), "hash": lines.hashes[line].view(np.int64), "place": place, "size": size, "times": times,
-        }
-
-    sent = _from_lines(lines, "words", min_words, chosen, "gram long, hash long, place int, size int, times int")
-    sent = sent.groupBy("gram", "hash", "size").agg(
-        F.min("place").alias("low"), F.max("place").alias("high"), F.sum("times").alias("times")
-    )
-    sent = stored(sent.join(lines.select("hash", "first"), "hash"), "long-lines")
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["words"].tolist()
+            for i, j in blocks(texts, SCANNED_CHARS):
+                found = _Lines(texts[i:j], min_words)
+                word, size = found.words.hashes, found.last - found.first
+                line = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((word, counts.value[_slots(word)], line))
+                place = np.arange(len(line)) - found.first[line]  # in the line's own order from the rarest word on
+                order = order[place < (np.maximum(1, ((10 * size - 5) // 9 - 5) // 10) + ALIKE)[line]]
+                line, word = line[order], word[order]
+                begin = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(word, prepend=word[:1]) != 0))
+                own = batch.iloc[i:j].drop(columns="words").iloc[found.text[line[begin]]]
+                yield own.assign(word=word[begin].view(np.int64), times=np.diff(np.append(begin, len(word))))
+
+    flat = lines.select("words", "hash", "size", "first.*")
+    kinds = ", ".join(f"{c} {kind}" for c, kind in flat.dtypes if c != "words")
+    sent = flat.mapInPandas(rarest, f"{kinds}, word long, times int")
+    sent = stored(sent.select("word", "hash", "size", "times", F.struct("id", "row", "line").alias("first")), "long-lines")
     most = F.greatest(F.lit(1), F.floor((F.greatest("size", "earlier_size") - 5) / 10))
-    # Words added before the sequence and after it make up the longer length; any further shift costs two edits.
-    longer = F.col("size") - F.col("earlier_size")
-    too_late = F.col("low") - F.col("earlier_high") - F.greatest(longer, F.lit(0))
-    too_early = F.least(longer, F.lit(0)) - F.col("high") + F.col("earlier_low")
-    fits = (F.col("first") > F.col("earlier_first")) & (F.abs(longer) + 2 * F.greatest(too_late, too_early, F.lit(0)) <= most)
-    renamed = {name: f"earlier_{name}" for name in ("hash", "low", "high", "size", "first")}
-    # Runs that no edit changes; a pair that has fewer in common is not near.
-    least = F.col("size") - SHARED_RUN + 1 - SHARED_RUN * most
+    fits = (F.col("first") > F.col("earlier_first")) & (F.abs(F.col("size") - F.col("earlier_size")) <= most)
+    renamed = {name: f"earlier_{name}" for name in ("word", "hash", "size", "times", "first")}
 
     def confirmed(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        met = later.join(earlier.select("gram", *renamed).withColumnsRenamed({**renamed, "gram": "g"}), (F.col("gram") == F.col("g")) & fits)
-        common = met.groupBy("hash", "earlier_hash", least.alias("least")).agg(F.sum("times").alias("times"))
-        pairs = stored(common.where("times >= least").select("hash", "earlier_hash"), "long-pairs")
+        met = later.join(earlier.select(*renamed).withColumnsRenamed(renamed), (F.col("word") == F.col("earlier_word")) & fits)
+        common = met.groupBy("hash", "earlier_hash").agg(F.sum(F.least("times", "earlier_times")).alias("common"))
+        pairs = stored(common.where(F.col("common") >= ALIKE).select("hash", "earlier_hash"), "long-pairs")
         whole = lines.select("hash", "words")
         spelled = pairs.join(whole, "hash").join(whole.toDF("earlier_hash", "earlier_words"), "earlier_hash")
         return stored(spelled.where(_near("words", "earlier_words")).select("hash").distinct(), "near-long-lines")
 
-    earliest = sent.groupBy("gram", "size").agg(F.min(F.struct("first", "hash", "low", "high")).alias("e")).select("gram", "size", "e.*")
+    earliest = sent.groupBy("word", "size").agg(F.min(F.struct("first", "hash", "times")).alias("e")).select("word", "size", "e.*")
     near = confirmed(sent, earliest)
     return near.union(confirmed(sent.join(near, "hash", "left_anti"), sent))
 
@@ -326,8 +419,8 @@ def drop_repeated_lines(
         lines.groupBy("hash").agg(F.min(F.struct("id", "row", "line")).alias("first"), F.count("*").alias("n")),
         "distinct-lines",
     )
-    candidates, shared = _candidates(chosen, known, min_words)
-    near = _near_lines(candidates, min_words).union(_near_long_lines(candidates, shared, min_words)).distinct()
+    candidates = _candidates(chosen, known, min_words)
+    near = _near_lines(candidates, min_words).union(_near_long_lines(candidates, min_words)).distinct()
     near = near.withColumn("near", F.lit(True))
     judged = known.join(near, "hash", "left").where("near or n > 1").select("hash", F.when(F.isnull("near"), F.col("first")).alias("kept"))
     gone = (

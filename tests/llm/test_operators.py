@@ -192,6 +192,25 @@ def test_only_lines_with_enough_in_common_are_compared(vocabulary):
     assert found.promising(BitTable(packed)).tolist() == [20, 21, 22, 23]
 
 
+def test_a_common_passage_makes_no_pairs(spark, vocabulary, monkeypatch):
+    """Lines that are alike only in a long passage aren't compared with each other."""
+    rng, pairs, store = random.Random(6), [], lines.stored
+
+    def counted(frame, name):
+        found = store(frame, name)
+        if name == "long-pairs":
+            pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(lines, "stored", counted)
+    passage = prose(rng, vocabulary, 42)
+    texts = [f"{passage} {' '.join(f'own{i}x{k}' for k in range(14))}" for i in range(40)]
+    texts.append(f"{texts[7]} more")
+    found = {r.doc_id: r.dropped_lines for r in lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {**dict.fromkeys(range(40), 0), 40: 1, None: 0}
+    assert sum(pairs) == 1
+
+
 def test_one_word_edits():
     for a, b, near in (("a b c", "a x c", 1), ("a b", "a b c", 1), ("b c", "a b c", 1), ("a b", "b a", 0), ("a", "a b c", 0), ("a b", "a b", 1)):
         assert lines.within_one_edit(a.split(), b.split()) == bool(near)
