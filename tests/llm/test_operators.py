@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dimkeeper.llm import bpe, decontaminate, html, labelled, lines, pii, quality, secrets, simhash, toxicity, vectors
 from dimkeeper.llm.filters import BitTable
 from dimkeeper.llm.graph import components
@@ -57,6 +58,13 @@ def test_personal_data(spark):
     assert pii.find_personal_data(documents(spark, []).where("false")).count() == 0
 
 
+def test_tokens_take_one_python_worker_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "en", "web", "one two"), (2, "en", "web", None)], "doc_id long, lang string, source string, text string")
+    tokens = corpus_pipeline.to_tokens(spark, docs, "")
+    assert tokens._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: (r.n_tokens > 0, r.decodes) for r in tokens.collect()} == {1: (True, True), 2: (False, True)}
+
+
 def test_tokens_equal_tiktoken(spark):
     ranks, rng = bpe.read_ranks(os.environ["TOKENIZER_DIR"]), random.Random(1)
     own = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
